@@ -28,6 +28,8 @@ def _norm(v):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
+        if float(v).is_integer() and abs(v) < 2 ** 62:
+            return int(v)
         return float(f"{float(v):.9g}")
     if isinstance(v, (np.integer,)):
         return int(v)
