@@ -260,3 +260,17 @@ SELECT coalesce(p.employee_id, b.employee_id) employee_id,
   CASE WHEN b.employee_id IS NOT NULL THEN b.file_modified ELSE p.updated_on END updated_on
 FROM published_files p FULL OUTER JOIN b ON p.employee_id = b.employee_id
 """
+
+
+def publish_changed_photos(spark: SparkSession, folder: str, blob_root: str, bucket: str,
+                           url_prefix: str = PHOTO_URL_PREFIX) -> DataFrame:
+    """Read the bytes of each changed staff photo from the blob store at
+    ``blob_root`` (objects named by file id) and write them to ``bucket``
+    as ``<employee_id>.jpg``; returns the manifest of written objects."""
+    from ingestry.sinks.objects import publish_objects
+    from ingestry.sources.binary import wanted_objects
+
+    cur, d, ef = employee_folders(spark, folder)
+    changed = changed_file_rows(cur, d, ef, published(spark, folder)).select("employee_id", "file_id")
+    objects = wanted_objects(spark, blob_root, changed, "file_id")
+    return publish_objects(objects, bucket, url_prefix)

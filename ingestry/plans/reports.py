@@ -187,3 +187,115 @@ def datetime_validate(spark: SparkSession, folder: str) -> DataFrame:
     vals = (c.where(F.lower(F.col("label")).contains("date") & F.col("value").isNotNull())
             .select("value").distinct())
     return vals.select("value", D.is_valid_datetime(F.col("value")).alias("is_valid"))
+
+
+# ------------------------------------------------------------ loading reports
+
+def _typed_cell(c, typ: str):
+    if typ == "timestamp":
+        return D.parse_timestamp_prefix(c)
+    if typ == "string":
+        return c
+    return c.try_cast(typ)
+
+
+def column_plan(pages_df: DataFrame) -> list[tuple[str, str]]:
+    """(column name, storage type) of one report: every normalized label,
+    typed from all its values; columns where any value starts with a date
+    are timestamps.  Two small aggregates; the plan is per column, not per
+    row, so it is read on the driver."""
+    cells = payload_cells(pages_df)
+    types = {r["column_name"]: r["inferred_type"] for r in infer_column_types(cells).collect()}
+    dated = {r[0] for r in cells.groupBy("column_name")
+             .agg(F.bool_or(D.has_date_prefix(F.col("value")))).collect() if r[1]}
+    return [(n, "timestamp" if n in dated and types[n] == "string" else types[n])
+            for n in sorted(types)]
+
+
+def report_rows(pages_df: DataFrame, plan, spec) -> DataFrame:
+    """Typed, stamped rows of one report: spec constants overwrite or add
+    columns, the spec's tenant (when set) replaces the page's, and the load
+    time is the pull's first page time."""
+    from ingestry.sources.payload import payload_to_table
+    from ingestry.operators import replay as R
+
+    names = [n for n, _ in plan]
+    raw = payload_to_table(pages_df, names, keep=["pull_id", "tenant_id", "received_at"])
+    cols = [_typed_cell(F.col(f"`{n}`"), t).alias(n) for n, t in plan if n != "tenant_id"]
+    out = raw.select("pull_id", "tenant_id", "received_at", *cols)
+    for a in (spec["add_cols"] or []):
+        out = out.withColumn(a["name"], F.lit(a["value"]))
+    if spec["tenant_id"]:
+        out = out.withColumn("tenant_id", F.lit(spec["tenant_id"]))
+    first = pages_df.groupBy("pull_id").agg(F.min("received_at").alias("_etl_update_datetime_utc"))
+    out = out.drop("received_at").join(first, "pull_id")
+    period = {a["name"]: a["value"] for a in (spec["add_cols"] or [])}.get("data_timeframe")
+    if period in D.PERIOD_NAMES:
+        # A period slice: tag rows with the named period's bounds, resolved
+        # against the pull's anchor (the day before the pull).
+        anchor = F.date_sub(F.to_date("_etl_update_datetime_utc"), 1)
+        p = F.get(F.filter(D.named_periods(anchor), lambda x: x["name"] == F.lit(period)), 0)
+        for col, part in (("data_start_date", "start"), ("data_end_date", "end")):
+            if col not in out.columns:
+                out = out.withColumn(col, F.date_format(p[part], "yyyy-MM-dd"))
+    seq = R.seq_struct(F.col("_etl_update_datetime_utc"), F.col("pull_id"), F.lit(0))
+    return out.withColumn(R.SEQ, seq).drop("pull_id")
+
+
+def load_report(spark: SparkSession, pages_df: DataFrame, spec, root: str) -> dict:
+    """Merge every pull of one report, in pull order, into the report's
+    own table by its spec; the table is published whole."""
+    from ingestry.operators import replay as R
+
+    plan = column_plan(pages_df)
+    rows = report_rows(pages_df, plan, spec)
+    kind = spec["merge_kind"]
+    id_col = spec["id_col"] or None
+    date_col = spec["dates_between_col"] or None
+    value_cols = list(spec["value_cols"] or [])
+    have = set(rows.columns)
+    missing = [c for c in [id_col, date_col, *value_cols] if c and c not in have]
+    if missing:
+        raise ValueError(f"report {spec['table_name']}: merge columns {missing} not in payload")
+    merges = (rows.groupBy(R.SEQ).agg(F.first("tenant_id").alias("__tenant"))
+              .withColumn("__by_keys", F.lit(kind in ("replace_range_and_keys", "upsert_by_key")))
+              .withColumn("__date_col", F.lit(date_col if kind in ("replace_range_and_keys",
+                                                                   "replace_date_range") else None)
+                          .cast("string"))
+              .withColumn("__by_values", F.lit(kind == "replace_by_value_sets")))
+    cols = [c for c in rows.columns if c != R.SEQ]
+    empty = rows.select(*cols).limit(0)
+    keys = [id_col] if kind in ("replace_range_and_keys", "upsert_by_key") else []
+    replayed = R.replay(empty, rows, merges, keys, "tenant_id",
+                        value_cols if kind == "replace_by_value_sets" else ())
+    from ingestry.sinks.versioned import VersionedTable
+    table = VersionedTable(spark, f"{root}/{spec['table_name']}")
+    table.publish(R.survivors(replayed, cols))
+    return {"pulls": merges.count(), "rows_received": rows.count(),
+            "rows_stored": table.read().count()}
+
+
+def report_pages_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every report's pages, clean, type and stamp them, and merge
+    each report that has a load spec into its own table by that spec.
+    Returns one summary row per report: its spec, merge, pulls, rows
+    received and rows stored (reports without a spec load nothing)."""
+    from ingestry.plans.loads import spec_table
+    from ingestry.session import work_dir
+
+    pg = pages(spark, folder)
+    specs = {r["table_name"]: r.asDict() for r in spec_table(spark, folder).collect()}
+    root = work_dir(spark, "report_tables")
+    out = []
+    for (name,) in pg.select("report_name").distinct().orderBy("report_name").collect():
+        spec = specs.get(name)
+        if spec is None or not spec["valid"]:
+            out.append((name, None, None, None, 0, pg.where(F.col("report_name") == name)
+                        .select(F.explode("data")).count(), 0))
+            continue
+        stats = load_report(spark, pg.where(F.col("report_name") == name), spec, root)
+        out.append((name, spec["table_name"], spec["spec_name"], spec["merge_kind"],
+                    stats["pulls"], stats["rows_received"], stats["rows_stored"]))
+    return spark.createDataFrame(out, "report_name string, table_name string, spec_name string, "
+                                      "merge_kind string, pulls long, rows_received long, "
+                                      "rows_stored long")
