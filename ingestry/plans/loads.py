@@ -254,15 +254,12 @@ class LoadResult:
     side_table_path: str | None
 
 
-def validate_pull_specs(p: DataFrame, spec_df: DataFrame, target_cols) -> None:
-    """Every pull names a valid spec whose merge the replay supports and
-    whose merge columns exist in the target."""
-    used = p.select("spec_name").distinct()
-    bad = used.join(spec_df, "spec_name", "left").where(
-        F.col("valid").isNull() | ~F.col("valid")).limit(5).collect()
-    if bad:
-        raise ValueError(f"pulls name unknown or invalid specs: {[r['spec_name'] for r in bad]}")
-    rows = used.join(spec_df, "spec_name").select(
+def validate_specs(spec_df: DataFrame, target_cols) -> None:
+    """Every valid spec's merge columns exist in the target, and its merge
+    can be replayed.  Specs are configuration, so this reads only them;
+    a pull naming an unknown or invalid spec fails inside the load itself
+    (see :func:`pull_merges`)."""
+    rows = spec_df.where(F.col("valid")).select(
         "spec_name", "merge_kind", "id_col", "dates_between_col", "value_cols").collect()
     for r in rows:
         needed = [c for c in (r["id_col"], r["dates_between_col"]) if c] + list(r["value_cols"] or [])
@@ -280,9 +277,11 @@ def pull_merges(p: DataFrame, spec_df: DataFrame) -> DataFrame:
     h = p.groupBy("pull_id", "chunk_no").agg(
         F.min("pulled_at").alias("pulled_at"), F.first("tenant_id").alias("__tenant"),
         F.first("spec_name").alias("spec_name"))
-    s = spec_df.select("spec_name", "merge_kind", "dates_between_col")
-    h = h.join(F.broadcast(s), "spec_name")
-    kind = F.col("merge_kind")
+    s = spec_df.where(F.col("valid")).select("spec_name", "merge_kind", "dates_between_col")
+    h = h.join(F.broadcast(s), "spec_name", "left")
+    kind = F.when(F.col("merge_kind").isNotNull(), F.col("merge_kind")).otherwise(
+        F.raise_error(F.concat(F.lit("pull names an unknown or invalid load spec: "),
+                               F.col("spec_name"))))
     return h.select(
         R.seq_struct(F.col("pulled_at"), F.col("pull_id"), F.col("chunk_no")).alias(R.SEQ),
         "pull_id", "chunk_no", "__tenant",
@@ -301,14 +300,28 @@ def batch_rows(p: DataFrame, spec_df: DataFrame, schema: StructType) -> DataFram
     return conform_to_schema(stamped, schema, keep=[R.SEQ])
 
 
-def replay_pulls(target: DataFrame, p: DataFrame, spec_df: DataFrame) -> DataFrame:
+def range_columns(spec_df: DataFrame) -> list[str]:
+    """Date columns that range merges of these specs may name."""
+    return sorted(r[0] for r in spec_df.where(F.col("merge_kind").isin(
+        "replace_range_and_keys", "replace_date_range")).select("dates_between_col")
+        .distinct().collect() if r[0])
+
+
+# The stored jobs table's name in load specs.
+JOBS_TABLE = "jobs"
+
+
+def replay_pulls(target: DataFrame, p: DataFrame, spec_df: DataFrame,
+                 table_name: str = JOBS_TABLE) -> DataFrame:
     """Every row ever present during the load of pulls ``p`` into
-    ``target``, with its sequence number and death (see
-    :mod:`ingestry.operators.replay`)."""
-    validate_pull_specs(p, spec_df, target.columns)
+    ``target`` (the table ``table_name`` of the specs), with its sequence
+    number and death (see :mod:`ingestry.operators.replay`)."""
+    spec_df = spec_df.where(F.col("table_name") == table_name)
+    validate_specs(spec_df, target.columns)
     merges = pull_merges(p, spec_df)
     rows = batch_rows(p, spec_df, target.schema)
-    return R.replay(target, rows, merges, ["job_id"])
+    dates = [c for c in range_columns(spec_df) if c in target.columns]
+    return R.replay(target, rows, merges, ["job_id"], date_cols=dates)
 
 
 def merge_count_table(replayed: DataFrame, p: DataFrame) -> DataFrame:
@@ -336,13 +349,13 @@ def run_report_load(spark: SparkSession, target: DataFrame, p: DataFrame, spec_d
                     root: str) -> LoadResult:
     """Apply pulls ``p`` in (pulled_at, pull_id, chunk_no) order to
     ``target`` and publish the final table whole as a new version under
-    ``root``; also write each tenant's last batch as a side table and keep
-    the per-pull counts."""
+    ``root``; also write each tenant's last batch as a side table.  The
+    per-pull counts are returned unevaluated: they are derived from the
+    same replay and cost a pass only when asked for."""
     table = VersionedTable(spark, f"{root}/table")
     replayed = replay_pulls(target, p, spec_df)
-    ck = replayed.checkpoint(eager=True)
-    counts = merge_count_table(ck, p)
-    table.publish(R.survivors(ck, target.columns))
+    counts = merge_count_table(replayed, p)
+    table.publish(R.survivors(replayed, target.columns))
     side = f"{root}/last_batch"
     lb = last_batches(p, spec_df, target.schema)
     if not lb.isEmpty():
@@ -362,7 +375,7 @@ def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows received, deleted and inserted by each pull of the report load."""
     p = pulls(spark, folder)
     replayed = replay_pulls(store(spark, folder), p, spec_table(spark, folder))
-    return merge_count_table(replayed.checkpoint(eager=True), p)
+    return merge_count_table(replayed, p)
 
 
 def last_batch_per_tenant(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,7 +444,7 @@ def jobs_lookback_refresh(spark: SparkSession, folder: str, anchor: str = LOOKBA
     merges = (batch.groupBy(R.SEQ).agg(F.first("tenant_id").alias("__tenant"))
               .withColumn("__by_keys", F.lit(True))
               .withColumn("__date_col", F.lit("completion_date")))
-    replayed = R.replay(target, rows, merges, ["job_id"])
+    replayed = R.replay(target, rows, merges, ["job_id"], date_cols=["completion_date"])
     table = VersionedTable(spark, work_dir(spark, "jobs_lookback"))
     table.publish(R.survivors(replayed, target.columns))
     return table.read()

@@ -267,7 +267,9 @@ def load_report(spark: SparkSession, pages_df: DataFrame, spec, root: str) -> di
     empty = rows.select(*cols).limit(0)
     keys = [id_col] if kind in ("replace_range_and_keys", "upsert_by_key") else []
     replayed = R.replay(empty, rows, merges, keys, "tenant_id",
-                        value_cols if kind == "replace_by_value_sets" else ())
+                        value_cols if kind == "replace_by_value_sets" else (),
+                        date_cols=[date_col] if date_col and kind in (
+                            "replace_range_and_keys", "replace_date_range") else [])
     from ingestry.sinks.versioned import VersionedTable
     table = VersionedTable(spark, f"{root}/{spec['table_name']}")
     table.publish(R.survivors(replayed, cols))

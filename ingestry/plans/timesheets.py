@@ -176,7 +176,7 @@ def time_summary_load(spark: SparkSession, folder: str) -> DataFrame:
                       F.lit(None).cast("string").alias("__tenant"),
                       F.lit(False).alias("__by_keys"), F.lit("date").alias("__date_col")))
     empty = parsed.select(*cols).limit(0)
-    replayed = R.replay(empty, rows, merges, [], tenant_col=None)
+    replayed = R.replay(empty, rows, merges, [], tenant_col=None, date_cols=["date"])
     table = VersionedTable(spark, work_dir(spark, "time_summary"))
     table.publish(R.survivors(replayed, cols))
     return table.read()
