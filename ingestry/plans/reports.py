@@ -91,26 +91,27 @@ _BIGINT_RE = r"^[+-]?[0-9]+$"
 _DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def infer_column_types(cells: DataFrame, group=("report_name", "column_name")) -> DataFrame:
+def infer_column_types(cells: DataFrame, group=("report_name", "column_name"),
+                       extra: dict | None = None) -> DataFrame:
     """A storage type per column from all its non-empty values: bigint,
-    else double, else boolean, else string; in one aggregate."""
+    else double, else boolean, else string; in one aggregate.  ``extra``
+    adds aggregates over all of a column's cells (empty ones included)."""
     v = F.col("value")
     considered = v.isNotNull() & (v != "")
     is_long = F.regexp_like(v, F.lit(_BIGINT_RE)) & v.try_cast("bigint").isNotNull()
     is_double = F.regexp_like(v, F.lit(_DOUBLE_RE))
     is_bool = F.lower(v).isin("true", "false")
-    c = cells.where(considered)
-    agg = c.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("values_seen"),
-        F.bool_and(is_long).alias("__l"), F.bool_and(is_double).alias("__d"),
-        F.bool_and(is_bool).alias("__b"))
-    kind = (F.when(F.col("__l"), "bigint").when(F.col("__d"), "double")
-            .when(F.col("__b"), "boolean").otherwise("string"))
-    typed = agg.select(*group, kind.alias("inferred_type"), "values_seen")
-    all_cols = cells.select(*group).distinct()
-    return (all_cols.join(typed, list(group), "left")
-            .select(*group, F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
-                    F.coalesce("values_seen", F.lit(0)).cast("bigint").alias("values_seen")))
+    extra = extra or {}
+    agg = cells.groupBy(*group).agg(
+        F.count(F.when(considered, 1)).alias("values_seen"),
+        F.bool_and(F.when(considered, is_long)).alias("__l"),
+        F.bool_and(F.when(considered, is_double)).alias("__d"),
+        F.bool_and(F.when(considered, is_bool)).alias("__b"),
+        *[e.alias(n) for n, e in extra.items()])
+    kind = (F.when(F.col("values_seen") == 0, "string").when(F.col("__l"), "bigint")
+            .when(F.col("__d"), "double").when(F.col("__b"), "boolean").otherwise("string"))
+    return agg.select(*group, kind.alias("inferred_type"),
+                      F.col("values_seen").cast("bigint").alias("values_seen"), *extra)
 
 
 def report_column_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,12 +205,11 @@ def column_plan(pages_df: DataFrame) -> list[tuple[str, str]]:
     typed from all its values; columns where any value starts with a date
     are timestamps.  Two small aggregates; the plan is per column, not per
     row, so it is read on the driver."""
-    cells = payload_cells(pages_df)
-    types = {r["column_name"]: r["inferred_type"] for r in infer_column_types(cells).collect()}
-    dated = {r[0] for r in cells.groupBy("column_name")
-             .agg(F.bool_or(D.has_date_prefix(F.col("value")))).collect() if r[1]}
-    return [(n, "timestamp" if n in dated and types[n] == "string" else types[n])
-            for n in sorted(types)]
+    cells = payload_cells(pages_df).withColumn(
+        "__dated", D.has_date_prefix(F.col("value")))
+    typed = infer_column_types(cells, extra={"__dated": F.bool_or("__dated")})
+    return [(r["column_name"], "timestamp" if r["__dated"] and r["inferred_type"] == "string"
+             else r["inferred_type"]) for r in typed.orderBy("column_name").collect()]
 
 
 def report_rows(pages_df: DataFrame, plan, spec) -> DataFrame:
@@ -273,8 +273,8 @@ def load_report(spark: SparkSession, pages_df: DataFrame, spec, root: str) -> di
     from ingestry.sinks.versioned import VersionedTable
     table = VersionedTable(spark, f"{root}/{spec['table_name']}")
     table.publish(R.survivors(replayed, cols))
-    return {"pulls": merges.count(), "rows_received": rows.count(),
-            "rows_stored": table.read().count()}
+    got = rows.agg(F.countDistinct(R.SEQ).alias("pulls"), F.count(F.lit(1)).alias("rows")).first()
+    return {"pulls": got["pulls"], "rows_received": got["rows"], "rows_stored": table.read().count()}
 
 
 def report_pages_load(spark: SparkSession, folder: str) -> DataFrame:
