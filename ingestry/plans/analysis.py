@@ -15,7 +15,9 @@ from ingestry.plans.loads import merge_kind_col
 def _spec_dates(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     s = specs(spark, folder).select(
         "spec_name", F.nullif(F.col("dates_between_col"), F.lit("")).alias("date_column"),
-        merge_kind_col(F.col("id_col"), F.col("dates_between_col"), F.col("value_cols")).alias("merge_kind"))
+        merge_kind_col(F.col("id_col"), F.col("dates_between_col"), F.col("value_cols")).alias("merge_kind"),
+        F.coalesce((F.length("id_col") > 0) & (F.length("dates_between_col") > 0),
+                   F.lit(False)).alias("__ranged_keys"))
     names = sorted(r[0] for r in s.select("date_column").distinct().collect() if r[0])
     return s, names
 
@@ -106,7 +108,7 @@ FROM s WHERE stored_value IS NOT NULL AND pulled_value IS NOT NULL AND stored_va
 def removed_at_source(spark: SparkSession, folder: str) -> DataFrame:
     """Stored jobs inside a tenant's latest refreshed range (range-and-key
     specs) that the latest pull no longer sends."""
-    j = pulls_with_dates(spark, folder).where(F.col("merge_kind") == "replace_range_and_keys")
+    j = pulls_with_dates(spark, folder).where(F.col("__ranged_keys"))
     latest = (j.groupBy("tenant_id")
               .agg(F.max(F.struct("pulled_at", "pull_id")).alias("__l")))
     rows = j.join(latest, (j["tenant_id"] == latest["tenant_id"])
@@ -127,9 +129,8 @@ def removed_at_source(spark: SparkSession, folder: str) -> DataFrame:
 REMOVED_AT_SOURCE_SQL = f"""
 WITH v AS (SELECT p.*, l.dates_between_col date_column, {_VALUE_SQL} value
            FROM job_pulls p JOIN load_specs l USING (spec_name)
-           WHERE coalesce(length(trim(l.id_col)) > 0, false)
-             AND coalesce(length(trim(l.dates_between_col)) > 0, false)
-             AND NOT coalesce(len(l.value_cols) > 0, false)),
+           WHERE coalesce(length(l.id_col) > 0, false)
+             AND coalesce(length(l.dates_between_col) > 0, false)),
 lp AS (SELECT tenant_id, arg_max(pull_id, (pulled_at, pull_id)) pull_id FROM v GROUP BY tenant_id),
 b AS (SELECT v.pull_id, any_value(v.tenant_id) tenant_id, any_value(date_column) date_column,
         min(value) lo, max(value) hi

@@ -27,7 +27,7 @@ MAX_SPECS = 100_000
 
 
 def _is_set(c):
-    return F.coalesce(F.length(F.btrim(c)) > 0, F.lit(False))
+    return F.coalesce(F.length(c) > 0, F.lit(False))
 
 
 def merge_kind_col(id_col, date_col, value_cols):
@@ -63,8 +63,8 @@ def load_spec_resolve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOAD_SPEC_RESOLVE_SQL = """
-WITH s AS (SELECT *, coalesce(length(trim(id_col)) > 0, false) i,
-  coalesce(length(trim(dates_between_col)) > 0, false) d,
+WITH s AS (SELECT *, coalesce(length(id_col) > 0, false) i,
+  coalesce(length(dates_between_col) > 0, false) d,
   coalesce(len(value_cols) > 0, false) v FROM load_specs),
 k AS (SELECT *, CASE WHEN i AND d AND NOT v THEN 'replace_range_and_keys'
   WHEN NOT i AND d AND NOT v THEN 'replace_date_range'
@@ -349,13 +349,16 @@ def run_report_load(spark: SparkSession, target: DataFrame, p: DataFrame, spec_d
                     root: str) -> LoadResult:
     """Apply pulls ``p`` in (pulled_at, pull_id, chunk_no) order to
     ``target`` and publish the final table whole as a new version under
-    ``root``; also write each tenant's last batch as a side table.  The
-    per-pull counts are returned unevaluated: they are derived from the
-    same replay and cost a pass only when asked for."""
+    ``root``; also write each tenant's last batch as a side table and the
+    rows received, deleted and inserted per pull."""
     table = VersionedTable(spark, f"{root}/table")
     replayed = replay_pulls(target, p, spec_df)
-    counts = merge_count_table(replayed, p)
     table.publish(R.survivors(replayed, target.columns))
+    # The counts need only keys, dates and sequence numbers, so this second
+    # pass over the replay reads a pruned set of columns.
+    counts_path = f"{root}/merge_counts"
+    merge_count_table(replayed, p).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
     side = f"{root}/last_batch"
     lb = last_batches(p, spec_df, target.schema)
     if not lb.isEmpty():

@@ -38,9 +38,14 @@ def parse_fields(line: Column, width: int) -> Column:
     return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
+def not_blank(line: Column) -> Column:
+    """True when the line holds more than whitespace."""
+    return F.length(F.regexp_replace(line, r"^\s+|\s+$", "")) > 0
+
+
 def header_lines(lines: DataFrame) -> DataFrame:
     """Each report's header: its first line (by line_no) that is not blank."""
-    nonblank = lines.where(F.length(F.btrim(F.col("line"))) > 0)
+    nonblank = lines.where(not_blank(F.col("line")))
     return nonblank.groupBy("report_id").agg(
         F.min("line_no").alias("header_no"),
         F.min_by("line", "line_no").alias("header"))
@@ -70,7 +75,7 @@ def parse_report_lines(lines: DataFrame, columns: Mapping[str, str],
         "report_id", "header_no",
         F.transform(parse_fields(F.col("header"), width), lambda n: snake_col(n)).alias("__names"))
     data = lines.join(heads, "report_id").where(
-        (F.col("line_no") > F.col("header_no")) & (F.length(F.btrim(F.col("line"))) > 0))
+        (F.col("line_no") > F.col("header_no")) & not_blank(F.col("line")))
     data = data.select("report_id", "line_no", "__names",
                        parse_fields(F.col("line"), width).alias("__vals"))
     out = []
