@@ -132,12 +132,13 @@ def pull_headers(p: DataFrame) -> DataFrame:
         F.max("window_to").alias("window_to"))
 
 
-def _chunks(h: DataFrame, divided) -> DataFrame:
+def _chunks(h: DataFrame, divided, keys=("pull_id",)) -> DataFrame:
+    keys = list(keys)
     split = D.split_date_range(F.col("window_from"), F.col("window_to"), 10)
     single = F.array(F.struct(F.lit(0).alias("chunk_no"), F.col("window_from").alias("chunk_from"),
                               F.col("window_to").alias("chunk_to")))
-    return (h.select("pull_id", F.inline(F.when(divided, split).otherwise(single)))
-            .select("pull_id", F.col("chunk_no").cast("int"), "chunk_from", "chunk_to"))
+    return (h.select(*keys, F.inline(F.when(divided, split).otherwise(single)))
+            .select(*keys, F.col("chunk_no").cast("int"), "chunk_from", "chunk_to"))
 
 
 def date_range_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,6 +169,27 @@ def backfill_chunk_plan(spark: SparkSession, folder: str) -> DataFrame:
     return _chunks(h, divided)
 
 
+def report_requests(spec_df: DataFrame, anchor: str, tenant_ids: list[str]) -> DataFrame:
+    """The fetches of one scheduled run: (spec_name, tenant_id, report_name,
+    chunk_no, chunk_from, chunk_to) for every spec with a day window, against
+    ``anchor`` (the day before the run).  A spec naming a tenant is fetched
+    for it; one without is fetched for each of ``tenant_ids``.  A window is
+    cut into ten chunks when the spec allows it and it starts over 90 days
+    before the anchor, as for stored pulls."""
+    a = F.lit(anchor).cast("date")
+    everyone = F.array(*[F.lit(t) for t in tenant_ids]) if tenant_ids else F.array().cast("array<string>")
+    h = (spec_df.where(F.col("from_offset").isNotNull() & F.col("to_offset").isNotNull())
+         .select("spec_name", F.explode(F.when(F.col("tenant_id").isNotNull(), F.array("tenant_id"))
+                           .otherwise(everyone)).alias("tenant_id"),
+                 F.col("table_name").alias("report_name"),
+                 F.date_add(a, F.col("from_offset")).alias("window_from"),
+                 F.date_add(a, F.col("to_offset")).alias("window_to"),
+                 "allow_date_range_division"))
+    divided = F.coalesce(F.col("allow_date_range_division")
+                         & (F.datediff(a, F.col("window_from")) > 90), F.lit(False))
+    return _chunks(h, divided, keys=("spec_name", "tenant_id", "report_name"))
+
+
 BACKFILL_CHUNK_PLAN_SQL = """
 WITH h AS (SELECT DISTINCT p.pull_id, p.window_from s, p.window_to e,
     coalesce(l.allow_date_range_division AND
