@@ -440,12 +440,21 @@ LOOKBACK_LOAD_TIME = "2024-12-16 05:00:00"
 
 def latest_source_rows(p: DataFrame) -> DataFrame:
     """For each (tenant, non-NULL job id), all rows from the latest pull
-    holding that pair."""
-    w = Window.partitionBy("tenant_id", "job_id")
-    latest = F.max(F.struct("pulled_at", "pull_id")).over(w)
-    return (p.where(F.col("job_id").isNotNull())
-            .withColumn("__latest", latest)
-            .where(F.col("__latest.pull_id") == F.col("pull_id")).drop("__latest"))
+    holding that pair.
+
+    The latest pull of each pair is an aggregate that combines map-side, so
+    a pair repeated across many rows is reduced inside each task; rows then
+    find it through an equi-join that adaptive execution splits when one
+    (pair, pull) is hot."""
+    keyed = p.where(F.col("job_id").isNotNull())
+    latest = (keyed.groupBy("tenant_id", "job_id")
+              .agg(F.max(F.struct("pulled_at", "pull_id")).alias("__latest"))
+              .select("tenant_id", "job_id", F.col("__latest.pull_id").alias("pull_id")).alias("l"))
+    k = keyed.alias("k")
+    # A NULL tenant is a group of its own, as in the grouping above.
+    cond = (F.col("k.tenant_id").eqNullSafe(F.col("l.tenant_id"))
+            & (F.col("k.job_id") == F.col("l.job_id")) & (F.col("k.pull_id") == F.col("l.pull_id")))
+    return k.join(latest, cond, "left_semi")
 
 
 def jobs_lookback_refresh(spark: SparkSession, folder: str, anchor: str = LOOKBACK_ANCHOR,

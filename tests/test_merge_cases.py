@@ -201,3 +201,35 @@ def test_replay_equals_merges_in_order(spark, seed):
                      "__tenant", "__by_keys", "__date_col")
     got = R.survivors(R.replay(t, batch_rows, mdf, ["id"], date_cols=["d"]), t.columns)
     assert Counter(got.collect()) == Counter(step.collect())
+
+
+def test_replay_with_one_hot_key_equals_merges_in_order(spark):
+    # Made-up rows: key 1 holds most rows of the table and of every batch,
+    # many of them identical, next to a few ordinary keys.
+    hot = [("same", 1, 3, "A")] * 40 + [(f"h{i}", 1, 5, None) for i in range(10)]
+    target = hot + [("t1", 2, 3, "A"), ("t2", None, 4, "B"), ("t3", 3, None, "A")]
+    batches = [
+        ("upsert_by_key", "A", [("b0", 1, 6, "A")] * 30 + [("b0x", 4, 2, "A")]),
+        ("replace_date_range", "B", [("b1", 1, 2, "B")] * 5),
+        ("replace_range_and_keys", "A", [("b2", 1, 3, "A")] * 20 + [("b2x", 2, 8, "A")]),
+        ("upsert_by_key", "B", [("b3", 1, 1, "B")] * 3),
+    ]
+    mk = lambda rs: spark.createDataFrame([(r, i, d(x), tn) for r, i, x, tn in rs], SCHEMA)
+    t = mk(target)
+    step = t
+    seq_rows, merges = [], []
+    for m, (kind, tenant, rs) in enumerate(batches):
+        b = mk(rs)
+        step = M.apply_merge(step, b, M.MergeSpec(kind=kind, keys=("id",), date_col="d", tenant=tenant))
+        seq_rows.append(b.withColumn(R.SEQ, R.seq_struct(F.lit(DAY).cast("timestamp_ntz"),
+                                                         F.lit(m), F.lit(0))))
+        merges.append((m, tenant, kind != "replace_date_range",
+                       "d" if kind != "upsert_by_key" else None))
+    batch_rows = seq_rows[0]
+    for other in seq_rows[1:]:
+        batch_rows = batch_rows.unionByName(other)
+    mdf = spark.createDataFrame(merges, "p long, __tenant string, __by_keys boolean, __date_col string")
+    mdf = mdf.select(R.seq_struct(F.lit(DAY).cast("timestamp_ntz"), F.col("p"), F.lit(0)).alias(R.SEQ),
+                     "__tenant", "__by_keys", "__date_col")
+    got = R.survivors(R.replay(t, batch_rows, mdf, ["id"], date_cols=["d"]), t.columns)
+    assert Counter(got.collect()) == Counter(step.collect())
