@@ -3,6 +3,8 @@ types, date detection and parsing."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -277,27 +279,38 @@ def load_report(spark: SparkSession, pages_df: DataFrame, spec, root: str) -> di
     return {"pulls": got["pulls"], "rows_received": got["rows"], "rows_stored": table.read().count()}
 
 
+# Reports loaded at the same time by report_pages_load.
+REPORT_LOAD_THREADS = 4
+
+
 def report_pages_load(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every report's pages, clean, type and stamp them, and merge
     each report that has a load spec into its own table by that spec.
     Returns one summary row per report: its spec, merge, pulls, rows
-    received and rows stored (reports without a spec load nothing)."""
+    received and rows stored (reports without a spec load nothing).
+
+    Each report is its own table with its own columns, so each is one
+    load; the loads are independent and are submitted from a few threads,
+    so that Spark runs their jobs side by side."""
     from ingestry.plans.loads import spec_table
     from ingestry.session import work_dir
 
     pg = pages(spark, folder)
     specs = {r["table_name"]: r.asDict() for r in spec_table(spark, folder).collect()}
     root = work_dir(spark, "report_tables")
-    out = []
-    for (name,) in pg.select("report_name").distinct().orderBy("report_name").collect():
+
+    def one(name: str) -> tuple:
         spec = specs.get(name)
+        mine = pg.where(F.col("report_name") == name)
         if spec is None or not spec["valid"]:
-            out.append((name, None, None, None, 0, pg.where(F.col("report_name") == name)
-                        .select(F.explode("data")).count(), 0))
-            continue
-        stats = load_report(spark, pg.where(F.col("report_name") == name), spec, root)
-        out.append((name, spec["table_name"], spec["spec_name"], spec["merge_kind"],
-                    stats["pulls"], stats["rows_received"], stats["rows_stored"]))
+            return (name, None, None, None, 0, mine.select(F.explode("data")).count(), 0)
+        stats = load_report(spark, mine, spec, root)
+        return (name, spec["table_name"], spec["spec_name"], spec["merge_kind"],
+                stats["pulls"], stats["rows_received"], stats["rows_stored"])
+
+    names = [r[0] for r in pg.select("report_name").distinct().orderBy("report_name").collect()]
+    with ThreadPoolExecutor(max_workers=max(1, min(REPORT_LOAD_THREADS, len(names)))) as pool:
+        out = list(pool.map(one, names))
     return spark.createDataFrame(out, "report_name string, table_name string, spec_name string, "
                                       "merge_kind string, pulls long, rows_received long, "
                                       "rows_stored long")
