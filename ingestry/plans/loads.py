@@ -79,14 +79,18 @@ FROM k
 
 
 def spec_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Load specs with their resolved merge kind; size-checked so it can
-    be broadcast to every pulled row."""
+    """Load specs with their resolved merge kind.
+
+    Specs are configuration: they are read once, size-checked, and held as
+    a local relation, so that the load's own reads of them (names,
+    validation, the broadcast to every pulled row) need no further scan."""
     s = specs(spark, folder)
-    n = s.count()
-    if n > MAX_SPECS:
-        raise ValueError(f"{n} load specs exceed the limit of {MAX_SPECS}")
     r = resolve_specs(s).select("spec_name", "merge_kind", "valid")
-    return s.join(r, "spec_name")
+    j = s.join(r, "spec_name")
+    rows = j.limit(MAX_SPECS + 1).collect()
+    if len(rows) > MAX_SPECS:
+        raise ValueError(f"more than {MAX_SPECS} load specs")
+    return spark.createDataFrame(rows, j.schema)
 
 
 def add_col_names(spec_df: DataFrame) -> list[str]:
