@@ -205,13 +205,6 @@ def union_by_name(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b, allowMissingColumns=True)
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order``."""
-    w = Window.partitionBy(*[q(k) for k in keys]).orderBy(*order)
-    return (df.withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") == 1).drop("__rn"))
-
-
 def latest_rows(df: DataFrame, n: int, order: Sequence[Column],
                 rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` with their 1-based rank.
