@@ -19,10 +19,6 @@ from ingestry.session import work_dir
 from ingestry.sinks.bulk import read_tsv, write_tsv
 from ingestry.sinks.versioned import VersionedTable, replace_partitions
 
-# Upper bound on the number of load specifications; they are configuration
-# and are read on the driver to build expressions.
-MAX_SPECS = 100_000
-
 # ------------------------------------------------------------ load specs
 
 
@@ -79,18 +75,14 @@ FROM k
 
 
 def spec_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Load specs with their resolved merge kind.
-
-    Specs are configuration: they are read once, size-checked, and held as
-    a local relation, so that the load's own reads of them (names,
-    validation, the broadcast to every pulled row) need no further scan."""
+    """Load specs with their resolved merge kind, held as a local relation
+    (see :func:`ingestry.plans.common.specs`), so that the load's own reads
+    of them (names, validation, the broadcast to every pulled row) need no
+    further scan."""
     s = specs(spark, folder)
     r = resolve_specs(s).select("spec_name", "merge_kind", "valid")
     j = s.join(r, "spec_name")
-    rows = j.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} load specs")
-    return spark.createDataFrame(rows, j.schema)
+    return spark.createDataFrame(j.collect(), j.schema)
 
 
 def add_col_names(spec_df: DataFrame) -> list[str]:
