@@ -42,11 +42,12 @@ class PullMerger:
         meta = self.table.meta()
         if meta.get("batch_id", -1) >= batch_id:
             return
-        if batch.isEmpty():
+        # First and last pull of the batch in one aggregate (NULL when empty).
+        head = F.struct("pulled_at", "pull_id")
+        b = batch.agg(F.min(head).alias("first"), F.max(head).alias("last")).first()
+        if b["first"] is None:
             return
-        heads = batch.select("pulled_at", "pull_id").distinct()
-        first = heads.orderBy("pulled_at", "pull_id").first()
-        last = heads.orderBy(F.col("pulled_at").desc(), F.col("pull_id").desc()).first()
+        first, last = b["first"], b["last"]
         prev = meta.get("last")
         if prev is not None and [str(first["pulled_at"]), first["pull_id"]] <= prev:
             raise ValueError(f"pull {first['pull_id']} arrived after a later pull was applied")
