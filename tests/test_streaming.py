@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 
 from ingestry.plans.common import pulls, store
@@ -68,6 +69,20 @@ def test_replayed_batch_is_skipped(spark, small_dir):
     assert merger.table.meta()["batch_id"] == 0
 
 
+def test_pull_older_than_applied_one_fails_the_batch(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="pull-order-")
+    merger = PullMerger(spark, os.path.join(work, "table"), spec_table(spark, small_dir))
+    merger.start_from(store(spark, small_dir))
+    p = pulls(spark, small_dir)
+    order = ordered_pulls(small_dir)
+    merger(p.where(p.pull_id == int(order[1])), 0)
+    applied = merger.table.read().count()
+    with pytest.raises(ValueError, match="arrived after a later pull"):
+        merger(p.where(p.pull_id == int(order[0])), 1)
+    assert merger.table.read().count() == applied
+    assert merger.table.meta()["batch_id"] == 0
+
+
 def test_cells_stream_restart_equals_batch_decode(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="cells-stream-")
     landing = os.path.join(work, "landing")
