@@ -5,6 +5,7 @@ table, the trailing-window refresh, daily snapshots and bulk text copies.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -371,16 +372,28 @@ def run_report_load(spark: SparkSession, target: DataFrame, p: DataFrame, spec_d
     rows received, deleted and inserted per pull."""
     table = VersionedTable(spark, f"{root}/table")
     replayed = replay_pulls(target, p, spec_df)
-    table.publish(R.survivors(replayed, target.columns))
-    # The counts need only keys, dates and sequence numbers, so this second
-    # pass over the replay reads a pruned set of columns.
     counts_path = f"{root}/merge_counts"
-    merge_count_table(replayed, p).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
     side = f"{root}/last_batch"
-    lb = last_batches(p, spec_df, target.schema)
-    if not lb.isEmpty():
-        replace_partitions(lb, side, ["tenant_id"])
+
+    def publish_table():
+        table.publish(R.survivors(replayed, target.columns))
+
+    def write_counts():
+        # The counts need only keys, dates and sequence numbers, so this
+        # second pass over the replay reads a pruned set of columns.
+        merge_count_table(replayed, p).write.parquet(counts_path)
+
+    def write_side_table():
+        lb = last_batches(p, spec_df, target.schema)
+        if not lb.isEmpty():
+            replace_partitions(lb, side, ["tenant_id"])
+
+    # Three independent writes, submitted together so that Spark runs
+    # their jobs side by side; any failure is raised here.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for f in [pool.submit(w) for w in (publish_table, write_counts, write_side_table)]:
+            f.result()
+    counts = spark.read.parquet(counts_path)
     return LoadResult(table=table, counts=counts, side_table_path=side)
 
 
