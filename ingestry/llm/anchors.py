@@ -95,31 +95,56 @@ def text_key(text: Column) -> Column:
 def keyed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Id, text (null: empty) and text key under the names used here."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return df.select(F.col(id_col).alias(ID), text.alias(TEXT), text_key(text).alias(KEY))
+    # No key is null; saying so here gives every join on it the same input, so
+    # that Spark shuffles the texts once for all of them.
+    return df.select(F.col(id_col).alias(ID), text.alias(TEXT), text_key(text).alias(KEY)).filter(F.col(KEY).isNotNull())
 
 
 @dataclass(frozen=True)
 class Suspects:
     """texts: one row for each different text with a repeated anchor, with
-    `_anchors`, the repeated ones, and how often each occurs.
-    copied: keys of texts that more than one row has."""
+    `_row`, a number that stands for it, and `_anchors`, the repeated ones and
+    how often each occurs.
+    """
 
+    rows: DataFrame
     texts: DataFrame
-    copied: DataFrame
+    members: DataFrame
+
+    def marked(self, marks: DataFrame) -> DataFrame:
+        """Every input row with `_copied`, whether other rows have its text,
+        and for other rows the columns of `marks`, which has them by `_row`."""
+        mine = self.members.join(marks, "_row", "left").drop("_row")
+        return self.rows.join(mine, same_row(self.rows, mine)).drop("_member_id", "_member_key")
+
+
+def same_row(rows: DataFrame, members: DataFrame) -> Column:
+    # Both joins of the texts use these keys, so that Spark shuffles the texts
+    # once; with the id among them, a much copied text is no hot key.
+    return rows[ID].eqNullSafe(members["_member_id"]) & (rows[KEY] == members["_member_key"])
 
 
 def suspects(rows: DataFrame, unit: Unit) -> Suspects:
     """The texts of `keyed` rows that can hold a repeated window.
 
-    Rows with one text count as one here: `copied` says that all their windows
-    repeat.  The row with the smallest id stands for them.
+    Rows with one text are looked at once, as all their windows repeat.  The
+    row with the smallest id stands for them.
     """
-    narrow = saved(rows.select(ID, KEY, anchors_of(unit)(TEXT).alias("_anchors")), "anchors")
-    places = narrow.select(KEY, F.explode("_anchors").alias("_anchor"))
-    often = places.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1")
-    held = places.join(often, "_anchor").groupBy(KEY).agg(
+    narrow = saved(rows.select(ID, KEY, anchors_of(unit)(TEXT).alias("_anchors"),
+                               F.monotonically_increasing_id().alias("_row")), "anchors")
+    places = narrow.select("_row", F.explode("_anchors").alias("_anchor"))
+    # Written first, so that Spark can split the rows of a very common anchor.
+    often = saved(places.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1"), "anchor-counts")
+    held = places.join(often, "_anchor").groupBy("_row").agg(
         F.collect_set(F.struct("_anchor", "_times")).alias("_anchors"))
-    first = narrow.groupBy(KEY).agg(F.count(F.lit(1)).alias("_copies"), F.min(ID).alias("_first"))
-    texts = (rows.join(held.join(first, KEY), KEY)
-             .filter(F.col(ID).eqNullSafe(F.col("_first"))).select(KEY, TEXT, "_anchors"))
-    return Suspects(texts, first.filter("_copies > 1").select(KEY))
+    keys = narrow.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min(F.struct(F.col(ID).alias("_member_id"), "_row")).alias("_first"))
+    # An anchor found once in each copy of a text is nowhere else.
+    shared = F.filter("_anchors", lambda x: x["_times"] > F.col("_copies"))
+    chosen = (held.join(keys.select(F.col(KEY).alias("_member_key"), "_copies", "_first.*"), "_row")
+              .withColumn("_anchors", shared).filter(F.size("_anchors") > 0).drop("_copies"))
+    texts = rows.join(chosen, same_row(rows, chosen)).select("_row", TEXT, "_anchors")
+    once = F.col("_copies") == 1
+    members = narrow.select(F.col(ID).alias("_member_id"), KEY).distinct().join(
+        keys.select(KEY, (~once).alias("_copied"), F.when(once, F.col("_first._row")).alias("_row")), KEY)
+    return Suspects(rows, texts, members.withColumnRenamed(KEY, "_member_key"))

@@ -15,30 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestry.llm import rolling
-from ingestry.llm.anchors import ID, KEY, TEXT, Unit, keyed, lists, part_hashes, picked, suspects
+from ingestry.llm.anchors import ID, TEXT, Unit, keyed, lists, part_hashes, picked, suspects
 from ingestry.llm.tables import saved
 
 WINDOW_WORDS = 35
 
 
-def level_lengths(window: int) -> list[int]:
-    """Half the window (rounded up) and the window; for long windows more
-    halves, while these have 18 words or more."""
-    lengths = [window]
-    while len(lengths) < 2 or lengths[0] >= 36:
-        lengths.insert(0, -(-lengths[0] // 2))
-    return lengths
+def first_unit(window: int) -> Unit:
+    """The first two lengths: the window and half of it, rounded up.  Beyond
+    twice WINDOW_WORDS they start lower, and more doublings follow."""
+    length = window
+    while length > 2 * WINDOW_WORDS:
+        length = -(-length // 2)
+    return Unit(True, length, -(-length // 2))
 
 
 def _extended(unit: Unit, first: bool):
     """Column function: windows of `unit.window` words whose parts are all
-    known to repeat, as (picked part, hash of the window, first word).
+    known to repeat, as (picked part, hash of the window, first word); the two
+    hashes have 96 bits together.
 
     On the first level, `known` holds repeated anchors; later it holds the
     first words of the repeated windows of `unit.part` words.
     """
 
-    @F.arrow_udf("array<struct<part: long, hash: long, at: int>>")
+    @F.arrow_udf("array<struct<part: int, hash: long, at: int>>")
     def extended(texts: pa.Array, known: pa.Array) -> pa.Array:
         counts, part, whole, at = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for row, data, offsets in rolling.blocks(texts):
@@ -60,7 +61,7 @@ def _extended(unit: Unit, first: bool):
             whole.append(rolling.window_hash(sums, unit.window)[places])
             at.append(places - np.repeat(bounds[:-1], np.diff(ends)))
         return lists(counts, pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(part).view(np.int64)), pa.array(np.concatenate(whole).view(np.int64)),
+            [pa.array(np.concatenate(part).astype(np.uint32).view(np.int32)), pa.array(np.concatenate(whole).view(np.int64)),
              pa.array(np.concatenate(at).astype(np.int32))], ["part", "hash", "at"]))
 
     return extended
@@ -70,21 +71,22 @@ def _ends(values: pa.ListArray) -> np.ndarray:
     return values.offsets.to_numpy()
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """`_text_key` and `_starts`, the first words of its repeated windows, for
-    texts with any.  `texts` are the suspects at the first length."""
-    lengths = level_lengths(window)
-    known = texts.select(KEY, TEXT, F.transform("_anchors", lambda x: x["_anchor"]).alias("_known"))
-    for part, length in zip(lengths, lengths[1:]):
-        unit = Unit(True, length, part)
-        found = known.select(KEY, F.explode(_extended(unit, part == lengths[0])(TEXT, "_known")).alias("w")).select(KEY, "w.*")
+def repeated_windows(texts: DataFrame, unit: Unit, window: int) -> DataFrame:
+    """`_row` and `_starts`, the places where its repeated windows start, for
+    texts with any.  `texts` are the suspects of `unit`."""
+    known = texts.select("_row", TEXT, F.transform("_anchors", lambda x: x["_anchor"]).alias("_known"))
+    first = True
+    while True:
+        found = known.select("_row", F.explode(_extended(unit, first)(TEXT, "_known")).alias("w")).select("_row", "w.*")
         often = found.groupBy("part", "hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-        starts = found.join(often, ["part", "hash"]).groupBy(KEY).agg(F.collect_list("at").alias("_known"))
+        starts = found.join(often, ["part", "hash"]).groupBy("_row").agg(F.collect_list("at").alias("_starts"))
+        if unit.window == window:
+            return starts
         starts = saved(starts, "windows")
-        if length == window or starts.isEmpty():
-            return starts.withColumnRenamed("_known", "_starts")
-        known = texts.select(KEY, TEXT).join(starts, KEY)
-    raise AssertionError("the last length is the window")
+        if starts.isEmpty():
+            return starts
+        known = texts.select("_row", TEXT).join(starts.withColumnRenamed("_starts", "_known"), "_row")
+        unit, first = Unit(unit.words, min(window, 2 * unit.window), unit.window), False
 
 
 def _keep_words(window: int):
@@ -135,12 +137,9 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS,
     texts have no words; texts shorter than a window are kept whole; rows that
     repeat an id or a text each count.  Other columns are not read.
     """
-    rows = keyed(docs, id_col, text_col)
-    first = level_lengths(window)[:2]
-    found = suspects(rows, Unit(True, first[1], first[0]))
-    starts = repeated_windows(found.texts, window)
-    marks = starts.join(found.copied.withColumn("_copied", F.lit(True)), KEY, "full")
-    out = rows.join(marks, KEY, "left").select(F.col(ID).alias(id_col), _keep_words(window)(TEXT, "_copied", "_starts").alias("w"))
+    unit = first_unit(window)
+    found = suspects(keyed(docs, id_col, text_col), unit)
+    out = found.marked(repeated_windows(found.texts, unit, window)).select(F.col(ID).alias(id_col), _keep_words(window)(TEXT, "_copied", "_starts").alias("w"))
     return out.select(id_col, "w.n_words", "w.n_removed", F.col("w.kept").alias("kept_text"))
 
 
