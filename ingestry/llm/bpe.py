@@ -23,7 +23,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 _CONTRACTIONS = [(b"'s", 2), (b"'t", 2), (b"'re", 3), (b"'ve", 3), (b"'m", 2), (b"'ll", 3), (b"'d", 2)]
 #: Pre-tokens of more bytes are neither hashed nor remembered.
 _MAX_HASHED = 64
-#: Merged pre-tokens that a worker remembers before it starts anew.
+#: Merged pre-tokens of late that a worker remembers, and as many older ones.
 _MAX_REMEMBERED = 400_000
 
 LETTER, NUMBER, OTHER, SPACE = 1, 2, 3, 0
@@ -77,24 +77,28 @@ def merge_bytes(text: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token: always the pair of the lowest rank is merged
     first, the leftmost of equals."""
     size = len(text)
-    after = list(range(1, size + 1))  # where the piece that starts here ends
-    before = list(range(-1, size - 1))  # where the piece before it starts
-    alive = bytearray(b"\1") * size
-    heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(text[i:i + 2])) is not None]
+    after = list(range(1, size + 2))  # where the piece that starts here ends
+    before = list(range(-1, size))  # where the piece before it starts
+    # A heap entry is one number: rank, then start and end of the pair.
+    bits = (size + 1).bit_length()
+    mask, high = (1 << bits) - 1, 2 * bits
+    rank_of = ranks.get
+    heap = [rank << high | i << bits | i + 2 for i in range(size - 1) if (rank := rank_of(text[i:i + 2])) is not None]
     heapq.heapify(heap)
     while heap:
-        _, start, stop = heapq.heappop(heap)
+        entry = heapq.heappop(heap)
+        start, stop = entry >> bits & mask, entry & mask
         middle = after[start]
-        if not alive[start] or middle >= size or after[middle] != stop:
+        if not start < middle < stop or after[middle] != stop:
             continue  # one of the two pieces has changed since
-        alive[middle] = 0
+        after[middle] = 0  # it starts no piece any more
         after[start] = stop
         if stop < size:
             before[stop] = start
-            if (rank := ranks.get(text[start:after[stop]])) is not None:
-                heapq.heappush(heap, (rank, start, after[stop]))
-        if start and (rank := ranks.get(text[before[start]:stop])) is not None:
-            heapq.heappush(heap, (rank, before[start], stop))
+            if (rank := rank_of(text[start:after[stop]])) is not None:
+                heapq.heappush(heap, rank << high | start << bits | after[stop])
+        if start and (rank := rank_of(text[before[start]:stop])) is not None:
+            heapq.heappush(heap, rank << high | before[start] << bits | stop)
     out, at = [], 0
     while at < size:
         out.append(ranks[text[at:after[at]]])
@@ -169,7 +173,9 @@ class Encoder:
         self.whole = MinimalPerfectHash(keys)
         self.ids = np.zeros(max(1, len(short)), np.int32)
         self.ids[self.whole.find(keys)] = short
+        # Merged pre-tokens: those of late, and the ones before them.
         self.merged: dict[int, list[int]] = {}
+        self.older: dict[int, list[int]] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds) of the texts in a block."""
@@ -189,14 +195,15 @@ class Encoder:
         different, where, which = np.unique(keys, return_index=True, return_inverse=True)
         where = missed[where]
         if len(self.merged) > _MAX_REMEMBERED:
-            self.merged.clear()
+            self.merged, self.older = {}, self.merged
         pieces = []
         for key, start, stop in zip(different.tolist(), starts[where].tolist(), stops[where].tolist()):
             if stop - start > _MAX_HASHED:
                 whole = self.ranks.get(text[start:stop])
                 found = merge_bytes(text[start:stop], self.ranks) if whole is None else [whole]
             elif (found := self.merged.get(key)) is None:
-                found = self.merged[key] = merge_bytes(text[start:stop], self.ranks)
+                found = self.older.get(key) or merge_bytes(text[start:stop], self.ranks)
+                self.merged[key] = found
             pieces.append(found)
         length = np.fromiter(map(len, pieces), np.int64, len(pieces))
         flat = np.fromiter((i for piece in pieces for i in piece), np.int32, int(length.sum()))
