@@ -45,8 +45,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW
     windows = saved(item_windows(items, window, item_id_col, item_text_col), "item-windows")
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
     # A text is known by its id and digest: equal rows have equal results.
-    texts = docs.select(F.col(id_col).alias("id"), F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("key"), words(F.col(text_col)).alias("own"))
-    places = texts.select("id", "key", F.size("own").alias("size"), F.posexplode("own").alias("at", "word"))
+    texts = docs.select(F.col(id_col).alias("id"), F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("key"), F.col(text_col).alias("text"))
+    places = texts.withColumn("own", words(F.col("text"))).select("id", "key", F.size("own").alias("size"), F.posexplode("own").alias("at", "word"))
     # Only words of the benchmark matter; they are counted over all documents.
     counts = places.select("word").join(vocabulary, "word").groupBy("word").count()
     known = windows.select(F.monotonically_increasing_id().alias("window_no"), "item_id", "window")
@@ -61,6 +61,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW
     fits = (places.join(prefixes, "word").filter((start >= 0) & (start + F.size("window") <= F.col("size")))
             .groupBy("id", "key").agg(F.collect_set(F.struct(start.alias("start"), "window", "item_id")).alias("tries")))
     hits = texts.join(fits.withColumnsRenamed({"id": "_id", "key": "_key"}), F.equal_null("id", "_id") & (F.col("key") == F.col("_key")), "left")
+    hits = hits.withColumn("own", words(F.col("text")))  # after the join: texts are smaller to shuffle than their words
     held = F.filter("tries", lambda t: F.slice(F.col("own"), t["start"] + 1, F.size(t["window"])) == t["window"])
     spans = F.sort_array(F.array_distinct(F.transform("held", lambda t: F.struct(t["start"].alias("a"), (t["start"] + F.size(t["window"])).alias("b")))))
     # Sorted spans add what reaches beyond the ones before them.
