@@ -86,7 +86,8 @@ def parse_timestamp_prefix(c: Column) -> Column:
     def part(s, i):
         return F.regexp_extract(s, _ISO_DATETIME_RE, i).cast("int")
 
-    full = F.when(F.regexp_like(p, F.lit(_ISO_DATETIME_RE)),
+    # A second of 60 would count as the next minute; it is no wall-clock time.
+    full = F.when(F.regexp_like(p, F.lit(_ISO_DATETIME_RE)) & (part(p, 6) < 60),
                   F.try_make_timestamp_ntz(part(p, 1), part(p, 2), part(p, 3),
                                            part(p, 4), part(p, 5), part(p, 6)))
 

@@ -42,12 +42,12 @@ def children(listing: DataFrame) -> DataFrame:
 
 def newest_child(listing: DataFrame) -> DataFrame:
     """Per parent id: the child with the greatest modifiedTime as an
-    instant, ties by smallest id.  An aggregate of ``min(struct)`` with a
+    instant, ties by smallest id; unreadable times come last.  An aggregate of ``min(struct)`` with a
     map-side partial step, so a folder with very many files is reduced in
     every task before the shuffle."""
     c = children(listing).withColumn("__m", parse_instant(F.col("modifiedTime")))
     best = c.groupBy("parent").agg(
-        F.min(F.struct((-F.unix_micros("__m")).alias("k"), F.col("id").alias("id"),
+        F.min(F.struct(F.col("__m").isNull().alias("late"), (-F.unix_micros("__m")).alias("k"), F.col("id").alias("id"),
                        F.col("__m").alias("m"))).alias("__b"))
     return best.select(F.col("parent").alias("folder_id"), F.col("__b.id").alias("file_id"),
                        F.col("__b.m").alias("modified"))

@@ -35,7 +35,7 @@ def pulls_with_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Pulled rows with their spec's date column name and its value."""
     p = pulls(spark, folder)
     s, names = _spec_dates(spark, folder)
-    j = p.join(F.broadcast(s), "spec_name", "left")
+    j = p.join(s, "spec_name", "left")
     return j.withColumn("value", value_of(F.col("date_column"), names, p.columns))
 
 

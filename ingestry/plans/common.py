@@ -38,20 +38,9 @@ def pulls(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "job_pulls")
 
 
-# Load specs are configuration; a folder may hold at most this many.  The
-# bound is what lets every job broadcast the specs to each pulled row.
-MAX_SPECS = 100_000
-
-
 def specs(spark: SparkSession, folder: str) -> DataFrame:
-    """The load specs, read once, size-checked against ``MAX_SPECS`` and
-    held as a local relation: later reads of them need no scan, and joining
-    them to pulled rows is a broadcast of a bounded table."""
-    s = read_table(spark, folder, "load_specs")
-    rows = s.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} load specs")
-    return spark.createDataFrame(rows, s.schema)
+    """The load specs.  Spark broadcasts them by itself while they are small."""
+    return read_table(spark, folder, "load_specs")
 
 
 def first_pull(pulls_df: DataFrame, spec_name: str | None = None):

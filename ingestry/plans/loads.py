@@ -105,7 +105,7 @@ def stamp_with_specs(pulls_df: DataFrame, spec_df: DataFrame,
     s = spec_df.select(F.col("spec_name").alias("__spec"),
                        F.col("tenant_id").alias("__spec_tenant"),
                        F.col("add_cols").alias("__add"))
-    j = pulls_df.join(F.broadcast(s), pulls_df["spec_name"] == s["__spec"], "left")
+    j = pulls_df.join(s, pulls_df["spec_name"] == s["__spec"], "left")
     out = []
     for c in pulls_df.columns:
         if c == "tenant_id" and override_tenant:
@@ -159,7 +159,7 @@ def backfill_chunk_plan(spark: SparkSession, folder: str) -> DataFrame:
     one."""
     h = pull_headers(pulls(spark, folder))
     s = specs(spark, folder).select("spec_name", "allow_date_range_division")
-    h = h.join(F.broadcast(s), "spec_name", "left")
+    h = h.join(s, "spec_name", "left")
     anchor = F.date_sub(F.to_date("pulled_at"), 1)
     divided = F.coalesce(F.col("allow_date_range_division")
                          & (F.datediff(anchor, F.col("window_from")) > 90), F.lit(False))
@@ -241,7 +241,7 @@ def batch_bounds(spark: SparkSession, folder: str) -> DataFrame:
     p = pulls(spark, folder)
     s = specs(spark, folder)
     names = [n for n in _date_col_names(s) if n in p.columns]
-    j = p.join(F.broadcast(s.select("spec_name", F.col("dates_between_col").alias("date_column"))),
+    j = p.join(s.select("spec_name", F.col("dates_between_col").alias("date_column")),
                "spec_name", "left")
     val = F.lit(None).cast("timestamp_ntz")
     for n in names:
@@ -297,7 +297,7 @@ def pull_merges(p: DataFrame, spec_df: DataFrame) -> DataFrame:
         F.min("pulled_at").alias("pulled_at"), F.first("tenant_id").alias("__tenant"),
         F.first("spec_name").alias("spec_name"))
     s = spec_df.where(F.col("valid")).select("spec_name", "merge_kind", "dates_between_col")
-    h = h.join(F.broadcast(s), "spec_name", "left")
+    h = h.join(s, "spec_name", "left")
     kind = F.when(F.col("merge_kind").isNotNull(), F.col("merge_kind")).otherwise(
         F.raise_error(F.concat(F.lit("pull names an unknown or invalid load spec: "),
                                F.col("spec_name"))))

@@ -287,7 +287,8 @@ def report_pages_load(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every report's pages, clean, type and stamp them, and merge
     each report that has a load spec into its own table by that spec.
     Returns one summary row per report: its spec, merge, pulls, rows
-    received and rows stored (reports without a spec load nothing).
+    received and rows stored (reports without a spec load nothing).  A report
+    whose spec is invalid is an error.
 
     Each report is its own table with its own columns, so each is one
     load; the loads are independent and are submitted from a few threads,
@@ -302,7 +303,9 @@ def report_pages_load(spark: SparkSession, folder: str) -> DataFrame:
     def one(name: str) -> tuple:
         spec = specs.get(name)
         mine = pg.where(F.col("report_name") == name)
-        if spec is None or not spec["valid"]:
+        if spec is not None and not spec["valid"]:
+            raise ValueError(f"load spec {spec['spec_name']} names no valid merge; the rows of {name} would be lost")
+        if spec is None:
             return (name, None, None, None, 0, mine.select(F.explode("data")).count(), 0)
         stats = load_report(spark, mine, spec, root)
         return (name, spec["table_name"], spec["spec_name"], spec["merge_kind"],

@@ -20,6 +20,9 @@ def read_objects(spark: SparkSession, root: str, glob: str | None = None) -> Dat
 def wanted_objects(spark: SparkSession, root: str, wanted: DataFrame, id_col: str) -> DataFrame:
     """Bytes of the objects whose name equals ``wanted[id_col]``.  The
     listing of the store is joined to the wanted ids; only matching files'
-    content is carried past the join."""
+    content is carried past the join.  A wanted id without an object is an
+    error."""
     objs = read_objects(spark, root).select("name", "content", "length")
-    return wanted.join(objs, wanted[id_col] == objs["name"]).drop("name")
+    missing = F.raise_error(F.concat(F.lit("no object is named "), F.coalesce(wanted[id_col].cast("string"), F.lit("NULL"))))
+    found = wanted.join(objs, wanted[id_col] == objs["name"], "left")
+    return found.withColumn("content", F.coalesce("content", missing.cast("binary"))).drop("name")

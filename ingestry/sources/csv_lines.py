@@ -87,6 +87,9 @@ def parse_report_lines(lines: DataFrame, columns: Mapping[str, str],
     return data.select("report_id", F.col("line_no").cast("int"), *out)
 
 
+_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def typed(raw: Column, typ: str) -> Column:
     """Text to a type; anything unparseable is NULL."""
     if typ == "string":
@@ -98,4 +101,6 @@ def typed(raw: Column, typ: str) -> Column:
                                                F.substring(t, 6, 2).cast("int"),
                                                F.substring(t, 9, 2).cast("int"),
                                                F.lit(0), F.lit(0), F.lit(0))).cast("date")
-    return trim_col(raw).try_cast(typ)
+    # A cast alone would also take forms like "1.5d".
+    t = trim_col(raw)
+    return F.when(F.regexp_like(t, F.lit(_NUMBER_RE)), t).try_cast(typ)

@@ -46,7 +46,8 @@ def payload_to_table(pages: DataFrame, names: list[str], keep=()) -> DataFrame:
     """Pivot decoded cells back to one row per data row with one string
     column per normalized label (``names`` fixes the column set, so the
     schema does not depend on the data).  Rows of all pages keep their
-    ``keep`` columns."""
+    ``keep`` columns.  A page with two labels for one of the columns is an
+    error: either's values would be lost."""
     keep = list(keep)
     p = pages.select(*keep, "fields",
                      F.transform("fields", lambda f: normalize_label_col(f["label"])).alias("__names"),
@@ -54,6 +55,8 @@ def payload_to_table(pages: DataFrame, names: list[str], keep=()) -> DataFrame:
     cols = []
     for n in names:
         pos = F.array_position(F.col("__names"), F.lit(n))
-        cell = F.when(pos > 0, F.get("__row", (pos - 1).cast("int")))
+        again = F.size(F.filter("__names", lambda x: x == n)) > 1
+        cell = F.when(again, F.raise_error(F.lit(f"two labels of a page give the column {n}")).cast("string")).when(
+            pos > 0, F.get("__row", (pos - 1).cast("int")))
         cols.append(strip_control_chars(cell).alias(n))
     return p.select(*keep, *cols)
