@@ -231,8 +231,39 @@ def read_vocabulary(path: str) -> list[bytes]:
 _encoders: dict = {}
 
 
+def encode_texts(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    """Ids of each text; null and empty texts have none."""
+    ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for _, data, offsets in rolling.blocks(texts):
+        found, bounds = encoder.encode(data, offsets)
+        ids.append(found)
+        sizes.append(np.diff(bounds))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
+
+
+def decode_ids(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    """The bytes that each list of ids stands for; null has none."""
+    out = []
+    for row in range(0, len(lists), 256):  # some texts at a time, to bound memory
+        some = lists.slice(row, 256).fill_null([])
+        text = tokens.take(some.flatten())
+        ends = np.frombuffer(text.buffers()[1], np.int32)[text.offset:text.offset + len(text) + 1] if len(text) else np.zeros(1, np.int32)
+        data = text.buffers()[2].to_pybytes() if len(text) else b""
+        cuts = ends[some.offsets.to_numpy() - some.offsets[0].as_py()].tolist()
+        out += [data[a:b] for a, b in zip(cuts, cuts[1:])]
+    return pa.array(out, pa.binary())
+
+
+def _encoder(vocabulary: list[bytes]) -> Encoder:
+    """The worker's encoder, made anew only for another vocabulary."""
+    if _encoders.get("of") is not vocabulary:
+        _encoders.update(of=vocabulary, is_=Encoder(vocabulary))
+    return _encoders["is_"]
+
+
 class Tokenizer:
-    """Column functions `encode` (text -> ids) and `decode` (ids -> bytes).
+    """Column functions `encode` (text -> ids), `decode` (ids -> bytes) and
+    `round_trip` (text -> both).
 
     `path` names a rank file on the machine of the driver.  A vocabulary has a
     fixed size, a megabyte or so, and is broadcast.
@@ -248,15 +279,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            if _encoders.get("of") is not vocabulary.value:
-                _encoders.update(of=vocabulary.value, is_=Encoder(vocabulary.value))
-            encoder = _encoders["is_"]
-            ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for _, data, offsets in rolling.blocks(texts):
-                found, bounds = encoder.encode(data, offsets)
-                ids.append(found)
-                sizes.append(np.diff(bounds))
-            return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
+            return encode_texts(_encoder(vocabulary.value), texts)
 
         return encoded(text)
 
@@ -266,25 +289,29 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            tokens = pa.array(vocabulary.value, pa.binary())
-            out = []
-            for row in range(0, len(lists), 256):  # some texts at a time, to bound memory
-                some = lists.slice(row, 256).fill_null([])
-                text = tokens.take(some.flatten())
-                ends = np.frombuffer(text.buffers()[1], np.int32)[text.offset:text.offset + len(text) + 1] if len(text) else np.zeros(1, np.int32)
-                data = text.buffers()[2].to_pybytes() if len(text) else b""
-                cuts = ends[some.offsets.to_numpy() - some.offsets[0].as_py()].tolist()
-                out += [data[a:b] for a, b in zip(cuts, cuts[1:])]
-            return pa.array(out, pa.binary())
+            return decode_ids(pa.array(vocabulary.value, pa.binary()), lists)
 
         return decoded(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Struct of `token_ids` and `decoded`, the bytes decoded from them.
+        Spark would encode each text twice for `encode` beside a `decode` of it."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode_texts(_encoder(vocabulary.value), texts)
+            return pa.StructArray.from_arrays([ids, decode_ids(pa.array(vocabulary.value, pa.binary()), ids)], ["token_ids", "decoded"])
+
+        return both(text)
+
 
 def with_tokens(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
     """`docs` with `token_ids`, and `decoded`, the bytes they stand for; columns
     of these names are replaced."""
-    tokenizer = Tokenizer(docs.sparkSession, path)
-    return docs.withColumn("token_ids", tokenizer.encode(text_col)).withColumn("decoded", tokenizer.decode("token_ids"))
+    both = Tokenizer(docs.sparkSession, path).round_trip(text_col)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("token_ids", "decoded")]
+    return docs.select(*kept, both.alias("_tokens")).select(*kept, "_tokens.token_ids", "_tokens.decoded")
 
 
 def token_report(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
