@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -530,10 +532,14 @@ def snapshot_copy(df: DataFrame, as_of_utc: str, writer: str, zone: str) -> Data
 def save_snapshot(df: DataFrame, path: str, as_of_utc: str, writer: str,
                   zone: str = SNAPSHOT_ZONE, daily: bool = True) -> None:
     """Append a stamped copy to the snapshot table at ``path``, partitioned
-    by report date; a daily snapshot replaces that day's earlier copy."""
+    by report date; a daily snapshot replaces that day's earlier copy, also
+    when it has no rows."""
     copy = snapshot_copy(df, as_of_utc, writer, zone)
     if daily:
-        replace_partitions(copy, path, ["_snapshot_report_date"])
+        # All rows have one date, so its folder is the whole partition.
+        instant = datetime.fromisoformat(as_of_utc).replace(tzinfo=timezone.utc)
+        day = instant.astimezone(ZoneInfo(zone)).date()
+        copy.drop("_snapshot_report_date").write.mode("overwrite").parquet(f"{path}/_snapshot_report_date={day}")
     else:
         copy.write.mode("append").partitionBy("_snapshot_report_date").parquet(path)
 

@@ -2,10 +2,11 @@
 
 Parquet tables cannot be updated in place, and overwriting a path that the
 plan is still reading destroys it.  A :class:`VersionedTable` therefore
-writes every new state to a fresh ``v-NNNNNNNN`` folder under its root and
-readers take the newest folder whose write committed (``_SUCCESS``).  A
-failed or killed write leaves the previous version readable.  One writer
-per table is assumed.
+writes every new state to a fresh folder under its root.  A small file
+``v-NNNNNNNN.json`` then names that folder and holds the version's metadata;
+it appears by one rename, so rows and metadata become visible together.
+A writer that stops before it leaves the previous version as it was and an
+unnamed folder that nobody reads.  One writer per table is assumed.
 
 File system calls go through Hadoop's ``FileSystem`` so the same code works
 on local disks and on cluster stores.
@@ -14,10 +15,13 @@ on local disks and on cluster stores.
 from __future__ import annotations
 
 import json
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v-"
+#: A version's file; the first version after a reset is marked.
+_VERSION = re.compile(r"v-(\d{8})(-reset)?\.json")
 
 
 class _FS:
@@ -34,20 +38,21 @@ class _FS:
             p = self._jvm.org.apache.hadoop.fs.Path(p, part)
         return p
 
-    def exists(self, *parts: str) -> bool:
-        return bool(self.fs.exists(self.path(*parts)))
-
     def children(self) -> list[str]:
         if not self.fs.exists(self.root):
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.root)]
 
-    def write_text(self, text: str, *parts: str) -> None:
-        out = self.fs.create(self.path(*parts), True)
+    def commit_text(self, text: str, name: str) -> None:
+        """Write a file that appears whole or not at all."""
+        draft = self.path(f"draft-{uuid.uuid4().hex}")
+        out = self.fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if not self.fs.rename(draft, self.path(name)):
+            raise OSError(f"{name} could not be committed under {self.root}")
 
     def read_text(self, *parts: str) -> str:
         stream = self.fs.open(self.path(*parts))
@@ -72,53 +77,49 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self._fs = _FS(spark, self.root)
 
+    def _files(self) -> dict[int, str]:
+        """File name of each readable version: those from the last reset on."""
+        found = {int(m[1]): m for name in self._fs.children() if (m := _VERSION.fullmatch(name))}
+        first = max((v for v, m in found.items() if m[2]), default=0)
+        return {v: m[0] for v, m in sorted(found.items()) if v >= first}
+
+    def _record(self, version: int | None) -> dict | None:
+        files = self._files()
+        if version is None:
+            version = max(files, default=None)
+        return json.loads(self._fs.read_text(files[version])) if version in files else None
+
     def versions(self) -> list[int]:
-        out = []
-        for name in self._fs.children():
-            if name.startswith(_PREFIX) and self._fs.exists(name, "_SUCCESS"):
-                try:
-                    out.append(int(name[len(_PREFIX):]))
-                except ValueError:
-                    continue
-        return sorted(out)
+        return list(self._files())
 
     def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        return max(self._files(), default=None)
 
     def exists(self) -> bool:
         return self.latest() is not None
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:08d}"
-
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"no published version under {self.root}")
-        return self.spark.read.parquet(self.version_path(v))
+        record = self._record(version)
+        if record is None:
+            raise FileNotFoundError(f"no such published version under {self.root}")
+        return self.spark.read.parquet(f"{self.root}/{record['folder']}")
 
     def meta(self, version: int | None = None) -> dict:
-        v = self.latest() if version is None else version
-        if v is None:
-            return {}
-        name = f"{_PREFIX}{v:08d}"
-        if not self._fs.exists(name, "_meta.json"):
-            return {}
-        return json.loads(self._fs.read_text(name, "_meta.json"))
+        return (self._record(version) or {}).get("meta") or {}
 
     def publish(self, df: DataFrame, meta: dict | None = None,
-                partition_by=None) -> int:
+                partition_by=None, reset: bool = False) -> int:
         """Write ``df`` as the next version and return its number.  The
-        version becomes visible only once the write has committed."""
-        v = (self.latest() or 0) + 1
+        version becomes visible, with ``meta``, only once the write has
+        committed.  After a ``reset`` earlier versions cannot be read."""
+        folder = f"rows-{uuid.uuid4().hex}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.version_path(v))
-        if meta is not None:
-            self._fs.write_text(json.dumps(meta, sort_keys=True),
-                                f"{_PREFIX}{v:08d}", "_meta.json")
+        w.parquet(f"{self.root}/{folder}")
+        v = (self.latest() or 0) + 1
+        self._fs.commit_text(json.dumps({"folder": folder, "meta": meta}, sort_keys=True),
+                             f"v-{v:08d}{'-reset' if reset else ''}.json")
         return v
 
     def bootstrap_or_reset(self, batch: DataFrame, reset: bool = False) -> bool:
@@ -127,7 +128,7 @@ class VersionedTable:
         The new table is exactly the batch (NULL-key rows are not doubled).
         Returns True when a version was written."""
         if reset or not self.exists():
-            self.publish(batch)
+            self.publish(batch, reset=reset)
             return True
         return False
 

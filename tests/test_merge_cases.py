@@ -115,6 +115,19 @@ def test_bootstrap_creates_missing_table_and_resets(spark):
     assert not table.bootstrap_or_reset(spark.createDataFrame([(5,)], "id long"))
     assert table.bootstrap_or_reset(spark.createDataFrame([(5,)], "id long"), reset=True)
     assert [r[0] for r in table.read().collect()] == [5]
+    with pytest.raises(FileNotFoundError):
+        table.read(version=1)
+
+
+def test_daily_snapshot_without_rows_replaces_the_day(spark, tmp_path):
+    src = spark.createDataFrame([(1,)], "id long")
+    path = str(tmp_path / "t")
+    save_snapshot(src.limit(0), path, "2024-03-14 12:00:00", "w")
+    assert spark.read.parquet(path).count() == 0
+    save_snapshot(src, path, "2024-03-15 12:00:00", "w")
+    save_snapshot(src, path, "2024-03-16 12:00:00", "w")
+    save_snapshot(src.limit(0), path, "2024-03-16 14:00:00", "w")
+    assert [r["_snapshot_report_date"] for r in spark.read.parquet(path).collect()] == [dt.date(2024, 3, 15)]
 
 
 def test_upsert_twice_equals_once(spark):

@@ -69,6 +69,32 @@ def test_replayed_batch_is_skipped(spark, small_dir):
     assert merger.table.meta()["batch_id"] == 0
 
 
+def test_stop_before_a_version_is_committed(spark, small_dir, tmp_path, monkeypatch):
+    """Rows written without their metadata are not read, and the replayed
+    micro-batch is applied once."""
+    merger = PullMerger(spark, str(tmp_path / "table"), spec_table(spark, small_dir))
+    merger.start_from(store(spark, small_dir))
+    p = pulls(spark, small_dir)
+    batch = p.where(p.pull_id == int(ordered_pulls(small_dir)[0]))
+    before = merger.table.read().count()
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(merger.table._fs, "commit_text", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            merger(batch, 0)
+    again = PullMerger(spark, str(tmp_path / "table"), merger.spec_df)
+    assert again.table.read().count() == before and again.table.meta()["batch_id"] == -1
+    again(batch, 0)
+    once = PullMerger(spark, str(tmp_path / "other"), merger.spec_df)
+    once.start_from(store(spark, small_dir))
+    once(batch, 0)
+    got, want = again.table.read(), once.table.read()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_pull_older_than_applied_one_fails_the_batch(spark, small_dir):
     work = tempfile.mkdtemp(prefix="pull-order-")
     merger = PullMerger(spark, os.path.join(work, "table"), spec_table(spark, small_dir))
