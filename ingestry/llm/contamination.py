@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestry.llm.quality import let
 from ingestry.llm.tables import saved
 
 WINDOW_WORDS = 10
@@ -61,14 +62,17 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW
     fits = (places.join(prefixes, "word").filter((start >= 0) & (start + F.size("window") <= F.col("size")))
             .groupBy("id", "key").agg(F.collect_set(F.struct(start.alias("start"), "window", "item_id")).alias("tries")))
     hits = texts.join(fits.withColumnsRenamed({"id": "_id", "key": "_key"}), F.equal_null("id", "_id") & (F.col("key") == F.col("_key")), "left")
-    hits = hits.withColumn("own", words(F.col("text")))  # after the join: texts are smaller to shuffle than their words
-    held = F.filter("tries", lambda t: F.slice(F.col("own"), t["start"] + 1, F.size(t["window"])) == t["window"])
+    # Split after the join, as texts are smaller to shuffle than their words, and
+    # once for each text: a plain column could be split again for every try.
+    judged = let(words(F.col("text")), lambda own: F.struct(
+        F.size(own).cast("long").alias("n_words"),
+        F.filter("tries", lambda t: F.slice(own, t["start"] + 1, F.size(t["window"])) == t["window"]).alias("held")))
     spans = F.sort_array(F.array_distinct(F.transform("held", lambda t: F.struct(t["start"].alias("a"), (t["start"] + F.size(t["window"])).alias("b")))))
     # Sorted spans add what reaches beyond the ones before them.
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda done, s: F.struct(
         (done["n"] + F.greatest(F.lit(0), s["b"] - F.greatest(done["end"], s["a"]))).alias("n"),
         F.greatest(done["end"], s["b"]).alias("end")), lambda done: done["n"])
-    found = hits.select("id", F.size("own").cast("long").alias("n_words"), F.coalesce(held, F.array()).alias("held")).withColumn("spans", spans)
+    found = hits.select("id", judged.alias("j")).select("id", "j.n_words", F.coalesce("j.held", F.array()).alias("held")).withColumn("spans", spans)
     names = F.sort_array(F.array_distinct(F.filter(F.transform("held", lambda t: t["item_id"].cast("string")), lambda x: x.isNotNull())))
     return found.select(F.col("id").alias(id_col), "n_words", covered.cast("long").alias("n_hit"), names.alias("item_ids"))
 
