@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, by a prefix-filtered set join.
 
-A window of an item is the set of its words and their order.  A document can
-only hold it if it holds all of its words, so the rarest one is a sufficient
-prefix: documents and windows are joined on it alone.  The rest of the window
-must then fit into the document around that word, and is compared in full.
+A window of an item is the set of its shingles, short runs of words.  A
+document can only hold a window if it holds all of them, so the one that is
+rarest over all documents is a sufficient prefix: documents and windows are
+joined on it alone.  The rest of the window must then fit into the document
+around that shingle, and is compared in full.
 """
 
 from __future__ import annotations
@@ -15,14 +16,26 @@ from ingestry.llm.quality import let
 from ingestry.llm.tables import saved
 
 WINDOW_WORDS = 10
+#: Words of a shingle.  Longer ones are rarer, so fewer places are compared.
+SHINGLE_WORDS = 5
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
     """Words in lower case (A-Z only): runs of digits, letters and characters
     beyond ASCII."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.filter(F.split(lowered, _BREAKS), lambda w: w != "")
+    text = F.coalesce(text, F.lit(""))
+    # For text in ASCII alone, `lower` does the same in less time.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    return F.array_remove(F.split(lowered, _BREAKS), "")
+
+
+def shingles(own: Column, length: int) -> Column:
+    """`at` and `shingle` (a hash) of each run of `length` words."""
+    runs = F.transform(F.sequence(F.lit(0), F.size(own) - length), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(*[F.get(own, i + k) for k in range(length)]).alias("shingle")))
+    return F.when(F.size(own) >= length, runs).otherwise(F.slice(runs, 1, 0))
 
 
 def item_windows(items: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
@@ -34,6 +47,43 @@ def item_windows(items: DataFrame, window: int, id_col: str, text_col: str) -> D
         "item_id", F.slice("own", F.col("start"), window).alias("window")).distinct()
 
 
+def _text_key(text_col: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit(""))))
+
+
+def _with_held(docs: DataFrame, items: DataFrame, window: int, id_col: str, text_col: str,
+               item_id_col: str, item_text_col: str) -> DataFrame:
+    """`docs` with `_words`: n_words and `held`, the start, window and item_id
+    of each occurrence of a window, or null."""
+    windows = saved(item_windows(items, window, item_id_col, item_text_col)
+                    .withColumn("length", F.least(F.size("window"), F.lit(SHINGLE_WORDS))), "item-windows")
+    # At most SHINGLE_WORDS values; below it only for items of so few words.
+    lengths = [r.length for r in windows.select("length").distinct().collect()] or [SHINGLE_WORDS]
+    parts = saved(windows.select(F.monotonically_increasing_id().alias("window_no"), "item_id", "window", F.coalesce(
+        *[F.when(F.col("length") == n, shingles(F.col("window"), n)) for n in lengths]).alias("parts")), "item-shingles")
+    each = parts.select("window_no", F.inline("parts").alias("offset", "shingle"))
+    # A text is known by its id and digest: equal rows have equal results.
+    texts = docs.select(F.col(id_col).alias("id"), _text_key(text_col).alias("key"), words(F.col(text_col)).alias("own"))
+    places = texts.select("id", "key", F.size("own").alias("size"), F.inline(F.concat(*[shingles(F.col("own"), n) for n in lengths])))
+    seen = saved(places.join(each.select("shingle").distinct(), "shingle"), "seen-shingles")
+    # Shingles that no document has are in no row here: their windows can't occur.
+    rarest = each.join(seen.groupBy("shingle").count(), "shingle").groupBy("window_no").agg(
+        F.count(F.lit(1)).alias("found"), F.min(F.struct("count", "shingle", "offset")).alias("prefix"))
+    prefixes = saved(parts.join(rarest, "window_no").filter(F.col("found") == F.size("parts")).select(
+        "item_id", "window", "prefix.shingle", "prefix.offset"), "prefixes")
+    # Length and position: the whole window must lie in the text.
+    start = F.col("at") - F.col("offset")
+    tries = saved(seen.join(prefixes, "shingle").filter((start >= 0) & (start + F.size("window") <= F.col("size")))
+                  .groupBy(F.col("id").alias("_tried_id"), F.col("key").alias("_tried_key"))
+                  .agg(F.collect_set(F.struct(start.alias("start"), "window", "item_id")).alias("_tries")), "tries")
+    # Split once for each text: a plain column could be split again for every try.
+    judged = let(words(F.col(text_col)), lambda own: F.struct(
+        F.size(own).cast("long").alias("n_words"),
+        F.filter("_tries", lambda t: F.slice(own, t["start"] + 1, F.size(t["window"])) == t["window"]).alias("held")))
+    same = F.equal_null(F.col(id_col), F.col("_tried_id")) & (_text_key(text_col) == F.col("_tried_key"))
+    return docs.join(tries, same, "left").withColumn("_words", judged).drop("_tried_id", "_tried_key", "_tries")
+
+
 def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
                          text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Each row's id, `n_words`, `n_hit` and `item_ids`.
@@ -43,38 +93,15 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW
     null id are left out of it.  Null texts have no words.  Rows that repeat an
     id or a text each get their own result.  Other columns are not read.
     """
-    windows = saved(item_windows(items, window, item_id_col, item_text_col), "item-windows")
-    vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    # A text is known by its id and digest: equal rows have equal results.
-    texts = docs.select(F.col(id_col).alias("id"), F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("key"), F.col(text_col).alias("text"))
-    places = texts.withColumn("own", words(F.col("text"))).select("id", "key", F.size("own").alias("size"), F.posexplode("own").alias("at", "word"))
-    # Only words of the benchmark matter; they are counted over all documents.
-    counts = places.select("word").join(vocabulary, "word").groupBy("word").count()
-    known = windows.select(F.monotonically_increasing_id().alias("window_no"), "item_id", "window")
-    ranked = known.select("*", F.posexplode("window").alias("offset", "word")).join(counts, "word")
-    # Words that no document has are in no row here: their windows can't occur.
-    rarest = ranked.groupBy("window_no", "item_id", "window").agg(
-        F.count(F.lit(1)).alias("found"), F.min(F.struct("count", "word", "offset")).alias("prefix")).filter(
-        F.col("found") == F.size("window"))
-    prefixes = saved(rarest.select("item_id", "window", "prefix.word", "prefix.offset"), "prefixes")
-    # Length and position: the whole window must lie in the text.
-    start = F.col("at") - F.col("offset")
-    fits = (places.join(prefixes, "word").filter((start >= 0) & (start + F.size("window") <= F.col("size")))
-            .groupBy("id", "key").agg(F.collect_set(F.struct(start.alias("start"), "window", "item_id")).alias("tries")))
-    hits = texts.join(fits.withColumnsRenamed({"id": "_id", "key": "_key"}), F.equal_null("id", "_id") & (F.col("key") == F.col("_key")), "left")
-    # Split after the join, as texts are smaller to shuffle than their words, and
-    # once for each text: a plain column could be split again for every try.
-    judged = let(words(F.col("text")), lambda own: F.struct(
-        F.size(own).cast("long").alias("n_words"),
-        F.filter("tries", lambda t: F.slice(own, t["start"] + 1, F.size(t["window"])) == t["window"]).alias("held")))
+    judged = _with_held(docs.select(id_col, text_col), items, window, id_col, text_col, item_id_col, item_text_col)
+    found = judged.select(id_col, "_words.n_words", F.coalesce("_words.held", F.array()).alias("held"))
     spans = F.sort_array(F.array_distinct(F.transform("held", lambda t: F.struct(t["start"].alias("a"), (t["start"] + F.size(t["window"])).alias("b")))))
     # Sorted spans add what reaches beyond the ones before them.
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda done, s: F.struct(
         (done["n"] + F.greatest(F.lit(0), s["b"] - F.greatest(done["end"], s["a"]))).alias("n"),
         F.greatest(done["end"], s["b"]).alias("end")), lambda done: done["n"])
-    found = hits.select("id", judged.alias("j")).select("id", "j.n_words", F.coalesce("j.held", F.array()).alias("held")).withColumn("spans", spans)
     names = F.sort_array(F.array_distinct(F.filter(F.transform("held", lambda t: t["item_id"].cast("string")), lambda x: x.isNotNull())))
-    return found.select(F.col("id").alias(id_col), "n_words", covered.cast("long").alias("n_hit"), names.alias("item_ids"))
+    return found.withColumn("spans", spans).select(id_col, "n_words", covered.cast("long").alias("n_hit"), names.alias("item_ids"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +115,5 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` without the rows whose text holds a window of a benchmark item."""
-    numbered = saved(docs.select("*", F.monotonically_increasing_id().alias("_row")), "numbered")
-    found = find_benchmark_items(numbered, items, window, "_row", text_col).filter("n_hit > 0").select("_row")
-    return numbered.join(found, "_row", "left_anti").drop("_row")
+    judged = _with_held(docs, items, window, id_col, text_col, "item_id", "text")
+    return judged.filter(F.coalesce(F.size("_words.held"), F.lit(0)) <= 0).drop("_words")
