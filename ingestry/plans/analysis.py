@@ -1,15 +1,16 @@
 """Looking at pulls before and after they are merged: rows dated outside
 their window, jobs the source moved or no longer sends, repeated keys,
-approximate distinct jobs."""
+approximate distinct jobs, days never refreshed, chunks that overlap."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestry.functions.columns import q
 from ingestry.plans.common import pulls, specs, store
 from ingestry.plans.loads import merge_kind_col
+from ingestry.sources.tables import read_table
 
 
 def _spec_dates(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
@@ -183,3 +184,108 @@ SELECT tenant_id, CAST(date_trunc('month', scheduled_date) AS DATE) AS "month",
   CAST(count(DISTINCT job_id) AS DOUBLE) approx_jobs
 FROM job_pulls WHERE job_id IS NOT NULL AND scheduled_date IS NOT NULL GROUP BY ALL
 """
+
+
+def refresh_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that no pull of a tenant ever refreshed, per date column, as runs
+    of consecutive days between the tenant's first and last refreshed day.
+
+    Windows are reduced to the furthest end for each start before they are put
+    in order, so a group holds one row for each calendar day at most."""
+    named = specs(spark, folder).select("spec_name", F.nullif("dates_between_col", F.lit("")).alias("date_column"))
+    windows = (pulls(spark, folder).where(F.col("window_from") <= F.col("window_to"))
+               .groupBy("tenant_id", "spec_name", "window_from").agg(F.max("window_to").alias("window_to"))
+               .join(named.where(F.col("date_column").isNotNull()), "spec_name")
+               .groupBy("tenant_id", "date_column", "window_from").agg(F.max("window_to").alias("window_to")))
+    before = (Window.partitionBy("tenant_id", "date_column").orderBy("window_from")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    covered = windows.withColumn("covered_to", F.max("window_to").over(before))
+    return covered.select(
+        "tenant_id", "date_column", F.date_add("covered_to", 1).alias("gap_from"),
+        F.date_sub("window_from", 1).alias("gap_to"),
+        (F.datediff("window_from", "covered_to") - 1).alias("days")).where(F.col("days") > 0)
+
+
+REFRESH_COVERAGE_GAPS_SQL = """
+WITH w AS (SELECT DISTINCT p.tenant_id, l.dates_between_col date_column, window_from f, window_to t
+  FROM job_pulls p JOIN load_specs l ON l.spec_name = p.spec_name WHERE l.dates_between_col <> ''),
+b AS (SELECT tenant_id, date_column, min(f) f, max(t) t FROM w GROUP BY ALL),
+d AS (SELECT tenant_id, date_column,
+        CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(t AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) d FROM b),
+u AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY tenant_id, date_column ORDER BY d) AS INTEGER) g
+  FROM d WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.tenant_id = d.tenant_id
+    AND w.date_column = d.date_column AND d.d BETWEEN w.f AND w.t))
+SELECT tenant_id, date_column, min(d) gap_from, max(d) gap_to, CAST(count(*) AS INTEGER) AS "days"
+FROM u GROUP BY tenant_id, date_column, g
+"""
+
+
+def chunk_marks(rows: DataFrame, spec_df: DataFrame, key: str, report: str) -> DataFrame:
+    """Report, pull, chunk and key of each row, and `at`: its value in the date
+    column that its spec names, NULL where there is none."""
+    dates = [f.name for f in rows.schema.fields if f.dataType.typeName() == "timestamp_ntz"]
+    named = spec_df.select("spec_name", F.col("dates_between_col").alias("__date_column"))
+    at = F.coalesce(*[F.when(F.col("__date_column") == n, q(n)) for n in dates])
+    return rows.join(named, "spec_name", "left").select(
+        F.lit(report).alias("report"), "pull_id", "chunk_no", q(key).alias("key"), at.alias("at"))
+
+
+def overlapping_chunks(marks: DataFrame) -> DataFrame:
+    """Pairs of chunks of one pull that cover a common time.  A pull has ten
+    chunks at most, so it has 45 pairs at most.
+
+    `repeated_keys` are in both chunks, so the later one's rows win.
+    `lost_keys` are in the earlier one alone, dated in the time that the later
+    one covers, which deletes them and brings nothing instead."""
+    pull = ["report", "pull_id"]
+    chunks = (marks.groupBy(*pull, "chunk_no").agg(F.min("at").alias("lo"), F.max("at").alias("hi"))
+              .where(F.col("lo").isNotNull()))
+    earlier = chunks.select(*pull, F.col("chunk_no").alias("earlier_chunk"), F.col("lo").alias("__lo"), F.col("hi").alias("__hi"))
+    pairs = (earlier.join(chunks.withColumnRenamed("chunk_no", "later_chunk"), pull)
+             .where((F.col("earlier_chunk") < F.col("later_chunk")) & (F.col("__lo") <= F.col("hi")) & (F.col("lo") <= F.col("__hi")))
+             .select(*pull, "earlier_chunk", "later_chunk", F.greatest("__lo", "lo").alias("overlap_from"),
+                     F.least("__hi", "hi").alias("overlap_to"), "lo", "hi"))
+    keyed = marks.where(F.col("key").isNotNull())
+    pair = [*pull, "earlier_chunk", "later_chunk", "overlap_from", "overlap_to"]
+    mine = (pairs.join(keyed.withColumnRenamed("chunk_no", "earlier_chunk"), [*pull, "earlier_chunk"], "left")
+            .groupBy(*pair, "key").agg(F.bool_or(F.col("at").between(F.col("lo"), F.col("hi"))).alias("inside")))
+    later = keyed.select(*pull, F.col("chunk_no").alias("later_chunk"), "key").distinct().withColumn("again", F.lit(True))
+    return mine.join(later, [*pull, "later_chunk", "key"], "left").groupBy(*pair).agg(
+        F.count_if("again").alias("repeated_keys"),
+        F.count_if(F.col("again").isNull() & F.col("key").isNotNull() & F.col("inside")).alias("lost_keys"))
+
+
+def pull_chunk_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping chunks of the pulls of both reports, jobs and estimates."""
+    heads = read_table(spark, folder, "estimate_pulls").select("pull_id", "spec_name")
+    rows = read_table(spark, folder, "estimate_rows").join(heads, "pull_id")
+    estimates = chunk_marks(rows, read_table(spark, folder, "estimate_specs"), "estimate_id", "estimates")
+    jobs = chunk_marks(pulls(spark, folder), specs(spark, folder), "job_id", "jobs")
+    return overlapping_chunks(jobs.unionByName(estimates))
+
+
+PULL_CHUNK_OVERLAP_SQL = """
+WITH r AS (SELECT 'jobs' report, p.pull_id, p.chunk_no, p.job_id k, CASE l.dates_between_col
+    WHEN 'scheduled_date' THEN scheduled_date WHEN 'completion_date' THEN completion_date
+    WHEN 'created_date' THEN created_date END v
+  FROM job_pulls p LEFT JOIN load_specs l ON l.spec_name = p.spec_name
+  UNION ALL SELECT 'estimates', e.pull_id, e.chunk_no, e.estimate_id, CASE s.dates_between_col
+    WHEN 'creation_date' THEN creation_date WHEN 'sold_on' THEN sold_on END
+  FROM estimate_rows e JOIN estimate_pulls p ON p.pull_id = e.pull_id
+  LEFT JOIN estimate_specs s ON s.spec_name = p.spec_name),
+c AS (SELECT report, pull_id, chunk_no, min(v) lo, max(v) hi FROM r GROUP BY ALL),
+o AS (SELECT a.report, a.pull_id, a.chunk_no earlier_chunk, b.chunk_no later_chunk,
+    greatest(a.lo, b.lo) overlap_from, least(a.hi, b.hi) overlap_to, b.lo, b.hi
+  FROM c a JOIN c b ON a.report = b.report AND a.pull_id = b.pull_id AND a.chunk_no < b.chunk_no
+    AND a.lo <= b.hi AND b.lo <= a.hi)
+SELECT report, pull_id, earlier_chunk, later_chunk, overlap_from, overlap_to,
+  len(list_intersect(mine, theirs)) repeated_keys,
+  len(list_filter(hit, lambda k: NOT list_contains(theirs, k))) lost_keys
+FROM (SELECT o.*,
+    coalesce((SELECT list(DISTINCT k) FROM r WHERE r.report = o.report AND r.pull_id = o.pull_id
+      AND chunk_no = earlier_chunk AND k IS NOT NULL), []) mine,
+    coalesce((SELECT list(DISTINCT k) FROM r WHERE r.report = o.report AND r.pull_id = o.pull_id
+      AND chunk_no = earlier_chunk AND k IS NOT NULL AND v >= o.lo AND v <= o.hi), []) hit,
+    coalesce((SELECT list(DISTINCT k) FROM r WHERE r.report = o.report AND r.pull_id = o.pull_id
+      AND chunk_no = later_chunk AND k IS NOT NULL), []) theirs FROM o)
+"""

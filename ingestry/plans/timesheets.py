@@ -10,6 +10,7 @@ from ingestry.functions import text as T
 from ingestry.operators import replay as R
 from ingestry.operators import merge as M
 from ingestry.operators.nested import explode_with_parent
+from ingestry.plans.common import store
 from ingestry.session import work_dir
 from ingestry.sinks.versioned import VersionedTable
 from ingestry.sources.csv_lines import header_names, parse_report_lines
@@ -125,6 +126,41 @@ FROM d JOIN {PERIODS_2024_12_15_SQL} ON d.dday BETWEEN p.s AND p.e
 GROUP BY ALL
 """
 
+
+def technician_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each technician's completed jobs and sales against the regular and
+    overtime hours they worked, per month.  Both sides are totalled before they
+    meet, so neither multiplies the other."""
+    done = (store(spark, folder).where((F.col("job_status") == "Completed") & F.col("technician_id").isNotNull()
+                                       & F.col("completion_date").isNotNull()).distinct()
+            .groupBy(F.col("technician_id").alias("employee_id"),
+                     F.trunc("completion_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("completed_jobs"), F.sum("jobs_total").alias("sales")))
+    worked = (entries(entry_sets(spark, folder))
+              .where(F.col("employee_account_id").isNotNull() & F.upper("pay_type").isin("REG", "OT"))
+              .withColumn("__day", _entry_day(F.col("date"))).where(F.col("__day").isNotNull())
+              .groupBy(F.col("employee_account_id").alias("employee_id"), F.trunc("__day", "month").alias("month"))
+              .agg(F.sum("hours").alias("hours")))
+    return done.join(worked, ["employee_id", "month"], "full").select(
+        "employee_id", "month", F.coalesce("completed_jobs", F.lit(0)).cast("bigint").alias("completed_jobs"),
+        "sales", "hours", F.try_divide("sales", "hours").alias("sales_per_hour"))
+
+
+TECHNICIAN_PRODUCTIVITY_SQL = """
+WITH j AS (SELECT technician_id employee_id, CAST(date_trunc('month', completion_date) AS DATE) "month",
+    count(*) completed_jobs, sum(jobs_total) sales
+  FROM (SELECT DISTINCT * FROM job_store WHERE job_status = 'Completed') WHERE technician_id IS NOT NULL
+    AND completion_date IS NOT NULL GROUP BY ALL),
+e AS (SELECT employee.account_id emp, unnest(time_entries) e FROM time_entry_sets WHERE employee.account_id IS NOT NULL),
+d AS (SELECT emp, e.hours h, CASE WHEN regexp_matches(e.date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+    THEN CAST(try_strptime(e.date, '%Y-%m-%d') AS DATE) END d FROM e WHERE upper(e.pay_type) IN ('REG', 'OT')),
+h AS (SELECT emp employee_id, CAST(date_trunc('month', d) AS DATE) "month", sum(h) "hours"
+  FROM d WHERE d IS NOT NULL GROUP BY ALL)
+SELECT employee_id, "month", coalesce(completed_jobs, 0) completed_jobs, sales, "hours",
+  CASE WHEN "hours" <> 0 THEN sales / "hours" END sales_per_hour
+FROM j FULL JOIN h USING (employee_id, "month")
+"""
+
 # ------------------------------------------------------------ CSV exports
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from ingestry.plans import analysis as AN
 from ingestry.plans import periods as PE
+from ingestry.plans import timesheets as TS
 from tests.oracle import duck
 
 from tests.oracle import assert_same
@@ -19,6 +20,9 @@ CASES = [
     (AN.rescheduled_jobs, AN.RESCHEDULED_JOBS_SQL),
     (AN.removed_at_source, AN.REMOVED_AT_SOURCE_SQL),
     (AN.pull_repeated_keys, AN.PULL_REPEATED_KEYS_SQL),
+    (AN.refresh_coverage_gaps, AN.REFRESH_COVERAGE_GAPS_SQL),
+    (AN.pull_chunk_overlap, AN.PULL_CHUNK_OVERLAP_SQL),
+    (TS.technician_productivity, TS.TECHNICIAN_PRODUCTIVITY_SQL),
 ]
 
 
