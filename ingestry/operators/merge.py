@@ -9,7 +9,7 @@ only touches target rows of that tenant or with a NULL tenant.
 Deletes are written as anti joins or as ``NOT coalesce(cond, false)``
 filters so that rows whose condition is NULL survive, as SQL ``DELETE``
 leaves them.  Range bounds are taken from the batch in one small aggregate
-and inlined as literals, so the range test reaches the target's scan.
+and inlined as literals.
 """
 
 from __future__ import annotations
