@@ -58,22 +58,27 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, labels: Da
 
     labels: `url` and `good` (boolean) of known pages.  Without it the rules'
     own verdicts are the labels, so that pages laid out like blocked ones of
-    the same host are blocked.  Pages of hosts without labels are allowed.
+    the same host are blocked.  A rule's verdicts speak for the branch that it
+    names, not for the host's other pages; labels speak for the branches below
+    the root.  Pages of hosts or branches without labels are allowed.
     Columns of these names are replaced; other columns and repeated rows stay.
     """
     rules = RULES if rules is None else rules
     host, path = host_and_path(F.col(url_col))
     own = pages.withColumns({"host": host, "path": path})
     own = own.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
-    of_rule = F.lit(None).cast("string")
+    of_rule, branch = F.lit(None).cast("string"), F.lit(0)
     for rule, verdict in rules.items():
         of_rule = F.when(F.col("rule") == rule, verdict).otherwise(of_rule)
+        named = [part for part in rule.partition("/")[2].split("/") if part]
+        branch = F.when(F.col("rule") == rule, len(named)).otherwise(branch)
     own = own.withColumns({"_rule_verdict": of_rule, "_template": template(F.col("path"))})
     if labels is None:
-        known = own.filter("rule is not null").select("host", "_template", (F.col("_rule_verdict") == "allow").alias("good"))
+        known = own.filter("rule is not null").select("host", "_template", (F.col("_rule_verdict") == "allow").alias("good"),
+                                                      branch.alias("branch"))
     else:
         host, path = host_and_path(F.col("url"))
-        known = labels.filter("good is not null").select(host.alias("host"), template(path).alias("_template"), "good")
+        known = labels.filter("good is not null").select(host.alias("host"), template(path).alias("_template"), "good", F.lit(1).alias("branch"))
     rejected = rejected_templates(known).withColumn("_rejected", F.lit(True))
     # Templates of a host are few; those of its pages are looked up level by level.
     levels = own.select("host", "_template").distinct().withColumn("level", F.explode(F.sequence(F.lit(0), F.size("_template"))))
@@ -89,24 +94,31 @@ def rejected_templates(known: DataFrame) -> DataFrame:
     """`host`, `_template` and whether to `reject` it, for every node of the
     labelled trees.
 
-    Shares are smoothed towards the parent's.  A node whose share is like the
-    parent's is merged with its siblings of that kind: it takes the parent's.
+    A label counts from level `branch` of its path on.  Nodes above all labels
+    have no share and reject nothing.  Shares are smoothed towards the parent's.
+    A node whose share is like the parent's is merged with its siblings of that
+    kind: it takes the parent's.
     """
-    counts = known.groupBy("host", "_template").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("good").cast("long")).alias("k"))
+    counts = known.groupBy("host", "_template", F.least("branch", F.size("_template")).alias("branch")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("good").cast("long")).alias("k"))
+    counted = F.col("level") >= F.col("branch")
     nodes = counts.withColumn("level", F.explode(F.sequence(F.lit(0), F.size("_template")))).groupBy(
-        "host", F.slice("_template", F.lit(1), F.col("level")).alias("_template"), "level").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+        "host", F.slice("_template", F.lit(1), F.col("level")).alias("_template"), "level").agg(
+        *[F.sum(F.when(counted, F.col(c)).otherwise(0)).alias(c) for c in ("n", "k")])
     nodes = saved(nodes, "url-nodes")
-    scored = nodes.filter("level = 0").select("host", "_template", ((F.col("k") + SMOOTHING / 2) / (F.col("n") + SMOOTHING)).alias("share"))
+    first = F.when(F.col("n") > 0, (F.col("k") + SMOOTHING / 2) / (F.col("n") + SMOOTHING))
+    scored = nodes.filter("level = 0").select("host", "_template", first.alias("share"))
     out = scored
     for level in range(1, DEPTH + 2):
         parent = scored.select("host", F.col("_template").alias("_parent"), F.col("share").alias("above"))
         here = nodes.filter(F.col("level") == level).withColumn("_parent", F.slice("_template", 1, level - 1)).join(parent, ["host", "_parent"])
-        error = F.sqrt(F.col("above") * (1 - F.col("above")) / F.col("n"))
-        alike = F.abs(F.col("k") / F.col("n") - F.col("above")) < SIMILAR * error
-        share = F.when(alike, F.col("above")).otherwise((F.col("k") + SMOOTHING * F.col("above")) / (F.col("n") + SMOOTHING))
+        error = F.sqrt(F.try_divide(F.col("above") * (1 - F.col("above")), F.col("n")))
+        alike = F.abs(F.try_divide("k", "n") - F.col("above")) < SIMILAR * error
+        share = F.when(alike | (F.col("n") == 0), F.col("above")).when(F.col("above").isNull(), first).otherwise(
+            (F.col("k") + SMOOTHING * F.col("above")) / (F.col("n") + SMOOTHING))
         scored = here.select("host", "_template", share.alias("share"))
         out = out.union(scored)
-    return out.select("host", "_template", (F.col("share") < MIN_PURITY).alias("reject"))
+    return out.select("host", "_template", F.coalesce(F.col("share") < MIN_PURITY, F.lit(False)).alias("reject"))
 
 
 def url_report(spark: SparkSession, folder: str) -> DataFrame:

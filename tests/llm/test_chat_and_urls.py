@@ -52,3 +52,16 @@ def test_url_templates_learn_from_labels(spark):
     found = {r.url: r.verdict for r in judge_urls(pages, {}, labels).collect()}
     assert found == {"http://h.com/shop/999": "block", "http://h.com/news/999": "allow", "http://other.com/shop/1": "allow"}
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_a_blocked_branch_leaves_the_rest_of_its_host(spark):
+    rules = {"a.com/de/": "block", "b.com/shop/de/": "block", "c.com/": "block", "c.com/en/": "allow"}
+    blocked = [f"http://{branch}/{i}" for branch in ("a.com/de", "b.com/shop/de", "c.com/x") for i in range(40)]
+    clean = ["http://a.com/fr/1", "http://a.com/", "http://a.com", "http://b.com/shop/fr/1", "http://b.com/shop", "http://c.com/en/1"]
+    alike = ["http://a.com/de", "http://a.com//de/1", "http://b.com/shop//de/1", "http://c.com"]
+    pages = spark.createDataFrame([(url,) for url in blocked + clean + alike], "url string")
+    found = {r.url: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert found == dict.fromkeys(blocked + alike, "block") | dict.fromkeys(clean, "allow")
+    labels = spark.createDataFrame([(url, False) for url in blocked[:40]], "url string, good boolean")
+    found = {r.url: r.verdict for r in judge_urls(pages, {}, labels).collect()}
+    assert [found[url] for url in ("http://a.com/de/1", "http://a.com/fr/1", "http://a.com/")] == ["block", "allow", "allow"]
