@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -34,6 +35,27 @@ def test_chat_windows(spark):
     assert format_windows(table.limit(0)).count() == 0
 
 
+def test_windows_keep_the_budget_and_the_question(spark):
+    random.seed(2)
+    # Made-up conversations: the tokens of their turns, negative for a system turn.
+    talks = [[100, 3000, 50], [600] * 6, [-300] + [600] * 6, [-900] + [20, 100] * 20, [-1] + [1000, 20] * 5]
+    talks += [[-random.randint(1, 400)] + [random.randint(1, 600) for _ in range(60)] for _ in range(5)]
+    turns = [(conv, i, "system" if size < 0 else ("user", "assistant")[i % 2], "x" * 4 * abs(size))
+             for conv, sizes in enumerate(talks) for i, size in enumerate(sizes)]
+    found = [defaultdict(list) for _ in talks]
+    for r in format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect():
+        found[r.conv_id][r.window].append((r.turn_no, r.fresh))
+    found = [[sorted(windows[i]) for i in range(len(windows))] for windows in found]
+    # An answer over the budget still follows its question.
+    assert found[0] == [[(0, True)], [(0, False), (1, True)], [(2, True)]]
+    for sizes, windows in zip(talks[1:], found[1:]):
+        assert all(sum(abs(sizes[no]) for no, _ in window) <= 1024 for window in windows)
+        assert [no for window in windows for no, fresh in window if fresh] == list(range(len(sizes)))
+        for window in windows:  # no gaps after the system turn
+            numbers = [no for no, _ in window if no or sizes[0] > 0]
+            assert numbers == list(range(numbers[0], numbers[-1] + 1))
+
+
 def test_url_verdicts(spark):
     urls = {"http://A.example.net/de/1?x=/en/": ("a.example.net", "/de/1", "net/", "block"),
             "https://example.net/en/5#t": ("example.net", "/en/5", "example.net/en/", "allow"),
