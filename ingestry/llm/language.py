@@ -31,6 +31,11 @@ MAX_GRAMS = 60_000
 #: An n-gram belongs to a language if it is at least this frequent there,
 #: compared with the language where it is most frequent.
 MIN_SHARE = 0.25
+#: A text is in no learned language if its score is below this; texts that were
+#: learned from score over 0.5, and those in another script about 0 ...
+MIN_SCORE = 0.05
+#: ... but with fewer n-grams than this, a text is too short to tell.
+MIN_GRAMS = 20
 
 
 def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,16 +115,16 @@ class LanguageFilter:
         full = [np.mean((masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) for i in range(len(languages))]
         return cls(languages, masks, np.array(full) ** probes, gram, slot_bits, probes)
 
-    def judge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(number of the language, score) of each text in a block; -1 if it
-        has no letter.  The score is the share of its n-grams found in the
+    def judge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(number of the language, score, number of n-grams) of each text in a
+        block; the language is -1 if it has no letter.  The score is the share of its n-grams found in the
         language, less what would be found by accident.  A text without known
         n-grams gets the most frequent language, with score 0."""
         hashes, bounds, letters = grams(data, offsets, self.gram)
         total = np.diff(bounds)
         best, score = np.full(len(total), -1), np.zeros(len(total))
         if not self.languages:
-            return best, score
+            return best, score, total
         best[letters > 0] = 0
         for word, masks in enumerate(self.masks):
             held = np.full(len(hashes), ~np.uint64(0))
@@ -131,7 +136,7 @@ class LanguageFilter:
                 share = np.clip((share - self.by_accident[i]) / (1 - min(0.99, self.by_accident[i])), 0, 1)
                 better = (share > score) & (letters > 0)
                 best[better], score[better] = i, share[better]
-        return best, score
+        return best, score, total
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_texts: int = MAX_TEXTS,
@@ -189,21 +194,24 @@ def _typical(each: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray
 
 
 def predict(model: LanguageFilter):
-    """Column function: text -> struct of `lang` and `score` (0 to 1).  Texts
-    that are null or have no letter are `und` with score 0."""
+    """Column function: text -> struct of `lang`, `score` (0 to 1) and the
+    number of n-grams, `grams`.  Texts that are null or have no letter are `und`
+    with score 0."""
     # The filter's size is fixed by its parameters: 8 MB for up to 64 languages.
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, grams: long>")
     def predicted(texts: pa.Array) -> pa.Array:
-        best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
+        best, score, total = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)]
         for _, data, offsets in rolling.blocks(texts):
             each = shared.value.judge(data, offsets)
             best.append(each[0])
             score.append(each[1])
+            total.append(each[2])
         names = pa.array([*shared.value.languages, UNKNOWN])  # -1 is the last
         return pa.StructArray.from_arrays(
-            [names.take(pa.array(np.concatenate(best) % len(names))), pa.array(np.concatenate(score))], ["lang", "score"])
+            [names.take(pa.array(np.concatenate(best) % len(names))), pa.array(np.concatenate(score)),
+             pa.array(np.concatenate(total).astype(np.int64))], ["lang", "score", "grams"])
 
     return predicted
 
@@ -215,9 +223,14 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def drop_unknown_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """`docs` without texts that have no language: null, empty or without any
-    letter.  Without labelled rows no language is known, and no row stays."""
+    letter, or long enough to tell and with a score below MIN_SCORE in every
+    language of the labelled rows.  Without labelled rows no language is known,
+    and all texts with letters stay."""
     model = fit(docs, text_col, lang_col)
-    return docs.withColumn("_found", predict(model)(text_col)).filter(F.col("_found.lang") != UNKNOWN).drop("_found")
+    if not model.languages:
+        return docs.filter(F.col(text_col).rlike(r"\p{L}"))
+    told = (F.col("_found.score") >= MIN_SCORE) | (F.col("_found.grams") < MIN_GRAMS)
+    return docs.withColumn("_found", predict(model)(text_col)).filter((F.col("_found.lang") != UNKNOWN) & told).drop("_found")
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

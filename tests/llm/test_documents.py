@@ -48,6 +48,17 @@ def test_language_of_odd_rows(spark):
     assert drop_unknown_language(docs.limit(0)).count() == 0
 
 
+def test_texts_of_a_corpus_without_labels_stay(spark):
+    docs = spark.createDataFrame([("the cat sat", None), ("кот", None), ("12 !?", None), (None, None)], "text string, lang string")
+    assert [r.text for r in drop_unknown_language(docs).collect()] == ["the cat sat", "кот"]
+
+
+def test_texts_in_no_learned_language_go(spark):
+    docs = spark.createDataFrame([("the cat sat on the mat", "en"), ("кот сидел на ковре и смотрел в окно на большую улицу", None), ("кот", None)],
+                                 "text string, lang string")
+    assert [r.text for r in drop_unknown_language(docs).collect()] == ["the cat sat on the mat", "кот"]
+
+
 STRICT = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
           r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
