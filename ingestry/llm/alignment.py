@@ -11,9 +11,11 @@ pair; the planes then carry a pair's score back to its documents.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from ingestry.llm.tables import saved
 
 #: Text of one stretch of the corpus, and its documents at most.
-STRETCH_BYTES = 4 << 20
+STRETCH_BYTES = 2 << 20
 STRETCH_ROWS = 1 << 16
+#: How a byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bits of a token id, and of a document's place in its stretch.
 _ID, _PLACE = 20, 16
 _MASK = (1 << _ID) - 1
@@ -51,41 +58,57 @@ def _counted(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(times[order], first) if len(first) else times[:0]
 
 
+def _end_to_end(values: pa.Array, chosen: np.ndarray) -> memoryview:
+    """The chosen values, one after the other."""
+    data = values.take(pa.array(chosen)).buffers()[2] if len(chosen) else None
+    return memoryview(b"" if data is None else data)
+
+
 class TokenPair:
     """Two tokenizers, and the bytes of each one's ids."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_buffer(byte_level)
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_proto=pieces)
-        own, found = _byte_level(), self._a.get_vocab()
-        a = [b""] * (max(found.values()) + 1)
-        for token, i in found.items():
-            a[i] = bytes(own[c] for c in token) if all(c in own for c in token) else token.encode()
+        self._file, self._b = byte_level, SentencePieceProcessor(model_proto=pieces)
+        own, found = _byte_level(), json.loads(byte_level)
+        special = {token["id"] for token in found["added_tokens"]}
+        ranks = {bytes(own[c] for c in token): i for token, i in found["model"]["vocab"].items() if i not in special}
+        self._a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            a[i] = token
         b = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(b)]
         self._bytes = [pa.array(tokens, pa.large_binary()) for tokens in (a, b)]
         self._size = [np.array([len(token) for token in tokens]) for tokens in (a, b)]
         self._most = max(len(a), len(b))
-        self._written = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self._most)], pa.large_string())
+        written = [f"{i}{mark}".encode() for mark in (",", "|", ";", "") for i in range(self._most)]
+        self._written, self._length = pa.array(written, pa.large_binary()), np.array([len(x) for x in written])
+
+    def _first(self, text: str) -> np.ndarray | list[int]:
+        try:
+            return self._a.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # it can't split a run of a million blanks
+            return self._slow.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _slow(self) -> Tokenizer:
+        slow = Tokenizer.from_buffer(self._file)
+        slow.encode_special_tokens = True
+        return slow
 
     def _ids(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """For each tokenizer the ids of all texts, end to end, and how many each
         text has.  A text has none if its tokens don't spell a space and the text."""
         some = [text for text in texts if text]
         wanted = [b" " + text.encode() for text in some]
-        lists = [e.ids for e in self._a.encode_batch_fast([" " + text for text in some], add_special_tokens=False)], self._b.encode(some, num_threads=1)
+        lists = [self._first(" " + text) for text in some], self._b.encode(some, num_threads=1)
         good, flat, counts = np.ones(len(some), bool), [], []
         for tokens, size, found in zip(self._bytes, self._size, lists):
             counts.append(np.array([len(x) for x in found], np.int64))
             flat.append(np.concatenate([np.zeros(0, np.int64), *(np.array(x, np.int64) for x in found)]))
-            spelt = memoryview(b"".join(tokens.take(pa.array(flat[-1])).to_pylist()))
+            spelt = _end_to_end(tokens, flat[-1])
             ends = np.concatenate([[0], np.cumsum(size[flat[-1]])])[np.concatenate([[0], np.cumsum(counts[-1])])].tolist()
-            good &= np.array([spelt[x:y] == text for x, y, text in zip(ends, ends[1:], wanted)], bool)
+            good &= np.array([bytes(spelt[x:y]) == text for x, y, text in zip(ends, ends[1:], wanted)], bool)
         ids = [x[np.repeat(good, n)] for x, n in zip(flat, counts)]
         each = np.zeros((2, len(texts)), np.int64)
         each[:, np.array([bool(text) for text in texts], bool)] = np.array(counts) * good
@@ -126,11 +149,11 @@ class TokenPair:
         ids = np.empty(len(mark), np.int64)
         ids[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = a
         ids[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = b
-        written = self._written.take(pa.array(mark * self._most + ids)) if len(ids) else pa.array([], pa.large_string())
-        size = np.concatenate([[0], np.cumsum(pa.compute.binary_length(written).to_numpy(zero_copy_only=False))])
-        whole = "".join(written.to_pylist())
-        cut = size[np.concatenate([[0], ends])].astype(np.int64).tolist()
-        return [whole[x:y] for x, y in zip(cut, cut[1:])]
+        found = mark * self._most + ids
+        size = np.concatenate([[0], np.cumsum(self._length[found])])
+        whole = _end_to_end(self._written, found)
+        cut = size[np.concatenate([[0], ends])].tolist()
+        return [str(whole[x:y], "ascii") for x, y in zip(cut, cut[1:])]
 
 
 def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -218,8 +241,6 @@ class Alignment:
     """
 
     def __init__(self, docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text", digest: bool = False):
-        import hashlib
-
         files = []
         for path in (byte_level, pieces):
             with open(path, "rb") as file:
