@@ -311,14 +311,15 @@ def pull_merges(p: DataFrame, spec_df: DataFrame) -> DataFrame:
                F.col("dates_between_col")).alias("__date_col"))
 
 
-def batch_rows(p: DataFrame, spec_df: DataFrame, schema: StructType) -> DataFrame:
+def batch_rows(p: DataFrame, spec_df: DataFrame, schema: StructType, keep=()) -> DataFrame:
     """Pulled rows as stored rows: spec constants applied, load time = pull
-    time, conformed by name to the target, with their merge's sequence."""
+    time, conformed by name to the target, with their merge's sequence and
+    the pulled columns named in ``keep``."""
     stamped = stamp_with_specs(p, spec_df, override_tenant=False)
     stamped = stamped.withColumns({
         AUDIT_COLUMN: F.col("pulled_at"),
         R.SEQ: R.seq_struct(F.col("pulled_at"), F.col("pull_id"), F.col("chunk_no"))})
-    return conform_to_schema(stamped, schema, keep=[R.SEQ])
+    return conform_to_schema(stamped, schema, keep=[*keep, R.SEQ])
 
 
 def range_columns(spec_df: DataFrame) -> list[str]:
@@ -373,7 +374,9 @@ def run_report_load(spark: SparkSession, target: DataFrame, p: DataFrame, spec_d
     ``root``; also write each tenant's last batch as a side table and the
     rows received, deleted and inserted per pull."""
     table = VersionedTable(spark, f"{root}/table")
-    replayed = replay_pulls(target, p, spec_df)
+    # One replay serves the table and the counts.
+    replay_pulls(target, p, spec_df).write.parquet(f"{root}/replayed")
+    replayed = spark.read.parquet(f"{root}/replayed")
     counts_path = f"{root}/merge_counts"
     side = f"{root}/last_batch"
 
@@ -381,8 +384,6 @@ def run_report_load(spark: SparkSession, target: DataFrame, p: DataFrame, spec_d
         table.publish(R.survivors(replayed, target.columns))
 
     def write_counts():
-        # The counts need only keys, dates and sequence numbers, so this
-        # second pass over the replay reads a pruned set of columns.
         merge_count_table(replayed, p).write.parquet(counts_path)
 
     def write_side_table():

@@ -13,20 +13,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from ingestry.session import work_dir
 from ingestry.sources.payload import payload_cells
+from ingestry.sources.tables import read_table, table_path
+from ingestry.streaming.pulls import file_stream
 
 
 def run_cells_stream(spark: SparkSession, source: str, schema: StructType, out: str,
                      checkpoint: str, max_files_per_trigger: int = 1,
-                     available_now: bool = True, file_glob: str | None = None):
-    """Start (or resume) decoding pages in the folder ``source`` (files
-    matching ``file_glob`` when given) into cells appended at ``out``.
-    Returns the streaming query."""
-    pages = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        pages = pages.option("pathGlobFilter", file_glob)
-    pages = pages.parquet(source)
-    cells = payload_cells(pages).drop("label")
+                     available_now: bool = True):
+    """Start (or resume) decoding the pages that land at ``source``, a file or
+    a folder, into cells appended at ``out``.  Returns the streaming query."""
+    cells = payload_cells(file_stream(spark, source, schema, max_files_per_trigger)).drop("label")
     writer = (cells.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -35,13 +33,10 @@ def run_cells_stream(spark: SparkSession, source: str, schema: StructType, out:
 
 
 def report_cells_stream(spark: SparkSession, folder: str):
-    """Cells of every report page landed under ``folder``'s report_pages,
-    decoded by the stream; equals the batch decode."""
-    from ingestry.session import work_dir
-    from ingestry.sources.tables import read_table
-
+    """Cells of every landed report page, decoded by the stream; equals the
+    batch decode."""
     root = work_dir(spark, "report_cells")
-    q = run_cells_stream(spark, folder, read_table(spark, folder, "report_pages").schema,
-                         f"{root}/cells", f"{root}/checkpoint", file_glob="report_pages.parquet")
+    q = run_cells_stream(spark, table_path(folder, "report_pages"), read_table(spark, folder, "report_pages").schema,
+                         f"{root}/cells", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/cells")

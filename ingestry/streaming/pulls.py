@@ -1,17 +1,14 @@
-"""Merging job report pulls as they arrive, under Structured Streaming.
-
-Pulls land as files (each pull whole in one file, or several whole pulls
-per file).  A file stream reads them; ``foreachBatch`` merges each micro-
-batch into the stored table with the same set-based replay as the batch
-load, so pulls inside a micro-batch are applied in (pulled_at, pull_id,
-chunk) order exactly as if one at a time.
-
-Exactly once: every merged state is published as a new table version that
-records the micro-batch id and the last applied pull.  Spark's checkpoint
-makes a restarted query resume after the last committed micro-batch; if a
-crash fell between publishing and committing, the replayed micro-batch
-finds its id already recorded and is skipped.  A pull that sorts before
-the last applied one cannot be applied in order and fails the batch.
+"""Merging pulls as they arrive, under Structured Streaming.
+
+A file stream reads the landed pulls; each is applied alone, as one published
+version of a :class:`~ingestry.streaming.ledger.PullLedger`, with the merge that
+its load spec names.  Spark's checkpoint and the ledger's metadata together make
+it exactly once: after a stop the stream goes on with the next pull.  A pull that
+arrives after a later one takes its own place.
+
+A table's own path can be the source, be it one file or a folder of part files.
+Part files do not hold whole pulls, so a micro-batch then takes all that has
+landed; with `max_files_per_trigger` each file must hold whole pulls.
 """
 
 from __future__ import annotations
@@ -20,77 +17,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ingestry.operators import replay as R
-from ingestry.plans.loads import replay_pulls
-from ingestry.sinks.versioned import VersionedTable
-
-
-class PullMerger:
-    """The ``foreachBatch`` function of the pull stream."""
-
-    def __init__(self, spark: SparkSession, table_root: str, spec_df: DataFrame):
-        self.spark = spark
-        self.table = VersionedTable(spark, table_root)
-        self.spec_df = spec_df
-
-    def start_from(self, target: DataFrame) -> None:
-        """Publish the starting table unless the stream already has one."""
-        if not self.table.exists():
-            self.table.publish(target, meta={"batch_id": -1, "last": None})
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        meta = self.table.meta()
-        if meta.get("batch_id", -1) >= batch_id:
-            return
-        # First and last pull of the batch in one aggregate (NULL when empty).
-        head = F.struct("pulled_at", "pull_id")
-        b = batch.agg(F.min(head).alias("first"), F.max(head).alias("last")).first()
-        if b["first"] is None:
-            return
-        first, last = b["first"], b["last"]
-        prev = meta.get("last")
-        if prev is not None and [str(first["pulled_at"]), first["pull_id"]] <= prev:
-            raise ValueError(f"pull {first['pull_id']} arrived after a later pull was applied")
-        current = self.table.read()
-        replayed = replay_pulls(current, batch, self.spec_df)
-        out = R.survivors(replayed, current.columns)
-        self.table.publish(out, meta={"batch_id": batch_id,
-                                      "last": [str(last["pulled_at"]), last["pull_id"]]})
+from ingestry.plans.common import pulls, store
+from ingestry.plans.estimates import MergeRules, estimate_batches, require_known_specs
+from ingestry.plans.loads import JOBS_TABLE, batch_rows, spec_table
+from ingestry.session import work_dir
+from ingestry.sources.tables import read_table, table_path
+from ingestry.streaming.ledger import PullLedger, apply_pulls
+
+
+def file_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    """New Parquet files at `source`, a file or a folder."""
+    stream = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(source)
+
+
+def start(stream: DataFrame, run, checkpoint: str, available_now: bool):
+    """Starts or resumes a stream into `run`.  With `available_now` it processes
+    what has landed and stops; otherwise it keeps polling."""
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def job_ledger(spark: SparkSession, target: DataFrame, spec_df: DataFrame, root: str) -> PullLedger:
+    """The ledger of the stored jobs table, which starts from `target`."""
+    rules = MergeRules.of(spec_df.where(F.col("table_name") == JOBS_TABLE), target.columns)
+    ledger = PullLedger(spark, root, rules, target.columns)
+    ledger.start_from(target)
+    return ledger
 
 
 def run_pull_stream(spark: SparkSession, source: str, schema: StructType, target: DataFrame,
                     spec_df: DataFrame, table_root: str, checkpoint: str,
-                    max_files_per_trigger: int = 1, available_now: bool = True,
-                    file_glob: str | None = None):
-    """Start (or resume) the pull stream from the files under the folder
-    ``source`` (only those matching ``file_glob`` when given).
-
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps polling.  Returns the streaming query.
-    """
-    merger = PullMerger(spark, table_root, spec_df)
-    merger.start_from(target)
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    if file_glob:
-        stream = stream.option("pathGlobFilter", file_glob)
-    stream = stream.parquet(source)
-    writer = stream.writeStream.foreachBatch(merger).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+                    max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start (or resume) merging the job report pulls that land at `source` into
+    the stored jobs table.  Returns the streaming query."""
+    ledger = job_ledger(spark, target, spec_df, table_root)
+
+    def rows_of(p: DataFrame) -> DataFrame:
+        require_known_specs(p, ledger.rules.specs)
+        return batch_rows(p, spec_df, target.schema, keep=["spec_name"])
+
+    return start(file_stream(spark, source, schema, max_files_per_trigger),
+                 apply_pulls(ledger, ["pulled_at"], rows_of), checkpoint, available_now)
 
 
 def jobs_stream_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored jobs table after the pull stream has delivered every pull
-    landed under ``folder``'s job_pulls; equals the batch report load."""
-    from ingestry.plans.common import pulls, store
-    from ingestry.plans.loads import spec_table
-    from ingestry.session import work_dir
-
-    root = work_dir(spark, "jobs_stream")
-    q = run_pull_stream(spark, folder, pulls(spark, folder).schema, store(spark, folder),
-                        spec_table(spark, folder), f"{root}/table", f"{root}/checkpoint",
-                        file_glob="job_pulls.parquet")
-    q.awaitTermination()
-    return VersionedTable(spark, f"{root}/table").read()
+    """The stored jobs table after the stream has delivered every landed job
+    report pull; equals the batch report load."""
+    root, specs, target = work_dir(spark, "jobs_stream"), spec_table(spark, folder), store(spark, folder)
+    run_pull_stream(spark, table_path(folder, "job_pulls"), pulls(spark, folder).schema, target, specs,
+                    f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return job_ledger(spark, target, specs, f"{root}/table").current()
+
+
+def run_estimate_stream(spark: SparkSession, source: str, schema: StructType, rows: DataFrame, specs: DataFrame,
+                        table_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                        available_now: bool = True):
+    """Start (or resume) merging the pulls of the estimates report, whose headers
+    land at `source` in order of arrival, into the estimates table.  `rows` are the
+    rows delivered with them.  Returns the streaming query and the ledger."""
+    empty = estimate_batches(spark.createDataFrame([], schema), rows.limit(0))
+    columns = [c for c in empty.columns if c not in ("spec_name", "__seq")]
+    ledger = PullLedger(spark, table_root, MergeRules.of(specs, columns), columns)
+    ledger.start_from(empty)
+
+    def rows_of(p: DataFrame) -> DataFrame:
+        require_known_specs(p, specs)
+        return estimate_batches(p, rows)
+
+    return start(file_stream(spark, source, schema, max_files_per_trigger),
+                 apply_pulls(ledger, ["arrived_at"], rows_of), checkpoint, available_now), ledger
+
+
+def stream_out_of_order_pulls(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimates table after every pull has arrived, many of them after later
+    ones; equals the load of all pulls in order."""
+    root = work_dir(spark, "estimates_stream")
+    query, ledger = run_estimate_stream(
+        spark, table_path(folder, "estimate_pulls"), read_table(spark, folder, "estimate_pulls").schema,
+        read_table(spark, folder, "estimate_rows"), read_table(spark, folder, "estimate_specs"), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return ledger.current()

@@ -5,6 +5,7 @@ computation.  A micro-batch replayed after a crash is not applied twice."""
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pyarrow.compute as pc
@@ -12,11 +13,13 @@ import pytest
 import pyarrow.parquet as pq
 
 from ingestry.plans.common import pulls, store
-from ingestry.plans.loads import jobs_report_load, spec_table
+from ingestry.plans.estimates import estimates_report_load
+from ingestry.plans.loads import batch_rows, jobs_report_load, spec_table
 from ingestry.plans.reports import report_payload_cells
-from ingestry.sinks.versioned import VersionedTable
-from ingestry.streaming.cells import run_cells_stream
-from ingestry.streaming.pulls import PullMerger, run_pull_stream
+from ingestry.sinks.versioned import _FS
+from ingestry.streaming.cells import report_cells_stream, run_cells_stream
+from ingestry.streaming.ledger import apply_pulls
+from ingestry.streaming.pulls import job_ledger, jobs_stream_load, run_estimate_stream, run_pull_stream
 
 
 def land(table_path, key, keys, out_dir, start):
@@ -49,64 +52,68 @@ def test_pull_stream_restart_equals_batch_load(spark, odd_dir):
     run_pull_stream(spark, landing, *args).awaitTermination()
     land(src, "pull_id", order[half:], landing, half)
     run_pull_stream(spark, landing, *args).awaitTermination()
-    got = VersionedTable(spark, os.path.join(work, "table")).read()
+    got = job_ledger(spark, *args[1:4]).current()
     want = jobs_report_load(spark, odd_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_replayed_batch_is_skipped(spark, small_dir):
-    work = tempfile.mkdtemp(prefix="pull-merge-")
-    merger = PullMerger(spark, os.path.join(work, "table"), spec_table(spark, small_dir))
-    merger.start_from(store(spark, small_dir))
-    p = pulls(spark, small_dir)
-    first = ordered_pulls(small_dir)[0]
-    batch = p.where(p.pull_id == int(first))
-    merger(batch, 0)
-    once = merger.table.read().count()
-    merger(batch, 0)
-    assert merger.table.read().count() == once
-    assert merger.table.meta()["batch_id"] == 0
-
-
-def test_stop_before_a_version_is_committed(spark, small_dir, tmp_path, monkeypatch):
-    """Rows written without their metadata are not read, and the replayed
-    micro-batch is applied once."""
-    merger = PullMerger(spark, str(tmp_path / "table"), spec_table(spark, small_dir))
-    merger.start_from(store(spark, small_dir))
-    p = pulls(spark, small_dir)
-    batch = p.where(p.pull_id == int(ordered_pulls(small_dir)[0]))
-    before = merger.table.read().count()
+def equal(got, want):
+    return got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_stream_over_a_folder_of_part_files_equals_batch_load(spark, small_dir, tmp_path):
+    """Part files as Spark writes them, which split pulls and pages."""
+    for name in ("job_pulls", "report_pages"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("job_store", "load_specs"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    assert equal(jobs_stream_load(spark, str(tmp_path)), jobs_report_load(spark, small_dir))
+    assert equal(report_cells_stream(spark, str(tmp_path)), report_payload_cells(spark, small_dir))
+
+
+def test_estimates_in_any_order_and_after_stops(spark, odd_dir, tmp_path, monkeypatch):
+    """Pulls arrive in random order, the stream is stopped before a version is
+    committed, and the table still equals the load of all pulls in order."""
+    rows, specs = (spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("estimate_rows", "estimate_specs"))
+    src = f"{odd_dir}/estimate_pulls.parquet"
+    ids = pq.read_table(src, columns=["pull_id"]).column(0).to_pylist()
+    random.Random(7).shuffle(ids)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    args = (str(landing), spark.read.parquet(src).schema, rows, specs, str(tmp_path / "table"), str(tmp_path / "ckpt"), 1)
+    land(src, "pull_id", ids[:4], landing, 0)
+    run_estimate_stream(spark, *args)[0].awaitTermination()
+    land(src, "pull_id", ids[4:], landing, 4)
 
     def stopped(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr(merger.table._fs, "commit_text", stopped)
-        with pytest.raises(KeyboardInterrupt):
-            merger(batch, 0)
-    again = PullMerger(spark, str(tmp_path / "table"), merger.spec_df)
-    assert again.table.read().count() == before and again.table.meta()["batch_id"] == -1
-    again(batch, 0)
-    once = PullMerger(spark, str(tmp_path / "other"), merger.spec_df)
-    once.start_from(store(spark, small_dir))
-    once(batch, 0)
-    got, want = again.table.read(), once.table.read()
-    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-
-
-def test_pull_older_than_applied_one_fails_the_batch(spark, small_dir):
-    work = tempfile.mkdtemp(prefix="pull-order-")
-    merger = PullMerger(spark, os.path.join(work, "table"), spec_table(spark, small_dir))
-    merger.start_from(store(spark, small_dir))
+        m.setattr(_FS, "commit_text", stopped)
+        with pytest.raises(Exception):
+            run_estimate_stream(spark, *args)[0].awaitTermination()
+    query, ledger = run_estimate_stream(spark, *args)
+    query.awaitTermination()
+    assert equal(ledger.current(), estimates_report_load(spark, odd_dir))
+    assert len(ledger.table.versions()) == 1 + len(ids)
+    place = {r["pull_id"]: (r["pulled_at"], r["pull_id"]) for r in spark.read.parquet(src).collect()}
+    assert ledger.late_pulls() == [x for i, x in enumerate(ids) if any(place[y] > place[x] for y in ids[:i])]
+
+
+def test_a_batch_is_taken_up_after_its_last_applied_pull(spark, small_dir, tmp_path):
     p = pulls(spark, small_dir)
-    order = ordered_pulls(small_dir)
-    merger(p.where(p.pull_id == int(order[1])), 0)
-    applied = merger.table.read().count()
-    with pytest.raises(ValueError, match="arrived after a later pull"):
-        merger(p.where(p.pull_id == int(order[0])), 1)
-    assert merger.table.read().count() == applied
-    assert merger.table.meta()["batch_id"] == 0
+    specs, target = spec_table(spark, small_dir), store(spark, small_dir)
+    first, second = ordered_pulls(small_dir)[:2]
+    ledger = job_ledger(spark, target, specs, str(tmp_path / "table"))
+    run = apply_pulls(ledger, ["pulled_at"], lambda rows: batch_rows(rows, specs, target.schema, keep=["spec_name"]))
+    run(p.where(p.pull_id == int(first)), 0)
+    once = ledger.table.latest()
+    run(p.where(p.pull_id == int(first)), 0)
+    assert ledger.table.latest() == once
+    run(p.where(p.pull_id.isin(int(first), int(second))), 0)
+    assert ledger.table.latest() == once + 1
+    assert ledger.table.meta()["done"] == [first, second]
 
 
 def test_cells_stream_restart_equals_batch_decode(spark, odd_dir):
