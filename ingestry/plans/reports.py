@@ -4,14 +4,18 @@ types, date detection and parsing."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestry.functions import dates as D
-from ingestry.functions.columns import JOBS_MONEY_COLUMNS, prefixed_name_col
+from ingestry.functions.columns import AUDIT_COLUMN, JOBS_MONEY_COLUMNS, prefixed_name_col, q
 from ingestry.functions.text import normalize_label_col
-from ingestry.sources.payload import payload_cells, payload_labels
+from ingestry.operators import replay as R
+from ingestry.session import work_dir
+from ingestry.sinks.versioned import VersionedTable
+from ingestry.sources.payload import payload_cells, payload_labels, payload_to_table
 from ingestry.sources.tables import read_table
 
 
@@ -214,69 +218,75 @@ def column_plan(pages_df: DataFrame) -> list[tuple[str, str]]:
              else r["inferred_type"]) for r in typed.orderBy("column_name").collect()]
 
 
+#: Merge columns of reports that no load spec names.
+REPORT_MERGES = {
+    "estimates": {"id_col": "estimate_id", "dates_between_col": "creation_date"},
+    "invoice_items": {"dates_between_col": "scheduled_date"},
+    "audit_trail": {"dates_between_col": "date"},
+}
+
+
+def report_spec(name: str, specs: dict) -> dict:
+    """How a report's pulls merge: by its load spec, or else as REPORT_MERGES
+    says.  Without merge columns old rows would pile up or be lost, so that is an
+    error."""
+    spec = {"id_col": None, "dates_between_col": None, "value_cols": None, "add_cols": None} | specs.get(name, REPORT_MERGES.get(name, {}))
+    if not (spec["id_col"] or spec["dates_between_col"] or spec["value_cols"]):
+        raise ValueError(f"report {name} has no merge columns")
+    return spec
+
+
+def report_batches(pages_df: DataFrame) -> DataFrame:
+    """One row for each pull and tenant of a report, with its load time, the
+    first page's, and its place in the order of batches."""
+    first = pages_df.groupBy("pull_id", "tenant_id").agg(F.min("received_at").alias(AUDIT_COLUMN))
+    # Tenants of one pull are batches of their own, however close they arrive.
+    number = F.row_number().over(Window.partitionBy("pull_id").orderBy("tenant_id"))
+    return first.withColumn(R.SEQ, R.seq_struct(F.col(AUDIT_COLUMN), F.col("pull_id"), number))
+
+
 def report_rows(pages_df: DataFrame, plan, spec) -> DataFrame:
-    """Typed, stamped rows of one report: spec constants overwrite or add
-    columns, the spec's tenant (when set) replaces the page's, and the load
-    time is the pull's first page time."""
-    from ingestry.sources.payload import payload_to_table
-    from ingestry.operators import replay as R
-
-    names = [n for n, _ in plan]
-    raw = payload_to_table(pages_df, names, keep=["pull_id", "tenant_id", "received_at"])
-    cols = [_typed_cell(F.col(f"`{n}`"), t).alias(n) for n, t in plan if n != "tenant_id"]
-    out = raw.select("pull_id", "tenant_id", "received_at", *cols)
-    for a in (spec["add_cols"] or []):
-        out = out.withColumn(a["name"], F.lit(a["value"]))
-    if spec["tenant_id"]:
-        out = out.withColumn("tenant_id", F.lit(spec["tenant_id"]))
-    first = pages_df.groupBy("pull_id").agg(F.min("received_at").alias("_etl_update_datetime_utc"))
-    out = out.drop("received_at").join(first, "pull_id")
-    period = {a["name"]: a["value"] for a in (spec["add_cols"] or [])}.get("data_timeframe")
-    if period in D.PERIOD_NAMES:
-        # A period slice: tag rows with the named period's bounds, resolved
-        # against the pull's anchor (the day before the pull).
-        anchor = F.date_sub(F.to_date("_etl_update_datetime_utc"), 1)
-        p = F.get(F.filter(D.named_periods(anchor), lambda x: x["name"] == F.lit(period)), 0)
-        for col, part in (("data_start_date", "start"), ("data_end_date", "end")):
-            if col not in out.columns:
-                out = out.withColumn(col, F.date_format(p[part], "yyyy-MM-dd"))
-    seq = R.seq_struct(F.col("_etl_update_datetime_utc"), F.col("pull_id"), F.lit(0))
-    return out.withColumn(R.SEQ, seq).drop("pull_id")
-
-
-def load_report(spark: SparkSession, pages_df: DataFrame, spec, root: str) -> dict:
-    """Merge every pull of one report, in pull order, into the report's
-    own table by its spec; the table is published whole."""
-    from ingestry.operators import replay as R
-
-    plan = column_plan(pages_df)
-    rows = report_rows(pages_df, plan, spec)
-    kind = spec["merge_kind"]
-    id_col = spec["id_col"] or None
-    date_col = spec["dates_between_col"] or None
-    value_cols = list(spec["value_cols"] or [])
-    have = set(rows.columns)
-    missing = [c for c in [id_col, date_col, *value_cols] if c and c not in have]
-    if missing:
-        raise ValueError(f"report {spec['table_name']}: merge columns {missing} not in payload")
-    merges = (rows.groupBy(R.SEQ).agg(F.first("tenant_id").alias("__tenant"))
-              .withColumn("__by_keys", F.lit(kind in ("replace_range_and_keys", "upsert_by_key")))
-              .withColumn("__date_col", F.lit(date_col if kind in ("replace_range_and_keys",
-                                                                   "replace_date_range") else None)
-                          .cast("string"))
-              .withColumn("__by_values", F.lit(kind == "replace_by_value_sets")))
-    cols = [c for c in rows.columns if c != R.SEQ]
-    empty = rows.select(*cols).limit(0)
-    keys = [id_col] if kind in ("replace_range_and_keys", "upsert_by_key") else []
-    replayed = R.replay(empty, rows, merges, keys, "tenant_id",
-                        value_cols if kind == "replace_by_value_sets" else (),
-                        date_cols=[date_col] if date_col and kind in (
-                            "replace_range_and_keys", "replace_date_range") else [])
-    from ingestry.sinks.versioned import VersionedTable
-    table = VersionedTable(spark, f"{root}/{spec['table_name']}")
-    table.publish(R.survivors(replayed, cols))
-    got = rows.agg(F.countDistinct(R.SEQ).alias("pulls"), F.count(F.lit(1)).alias("rows")).first()
-    return {"pulls": got["pulls"], "rows_received": got["rows"], "rows_stored": table.read().count()}
+    """Typed, stamped rows of one report, and what its merges compare: ids and
+    values as text, where an empty text matches nothing, and the date as a time."""
+    raw = payload_to_table(pages_df, [n for n, _ in plan], keep=["pull_id", "tenant_id"])
+    texts = {n: q(n) for n, _ in plan if n not in ("tenant_id", "pull_id")}
+    out = raw.join(report_batches(pages_df), ["pull_id", "tenant_id"])
+    constants = {a["name"]: a["value"] for a in (spec["add_cols"] or [])}
+    texts |= {name: F.lit(value) for name, value in constants.items()}
+    if constants.get("data_timeframe") in D.PERIOD_NAMES:
+        # A period slice: rows carry the bounds of the named period, seen from
+        # the day before the pull.
+        periods = D.named_periods(F.date_sub(F.to_date(AUDIT_COLUMN), 1))
+        own = F.get(F.filter(periods, lambda x: x["name"] == F.lit(constants["data_timeframe"])), 0)
+        texts |= {"data_start_date": F.date_format(own["start"], "yyyy-MM-dd"), "data_end_date": F.date_format(own["end"], "yyyy-MM-dd")}
+    named = [c for c in (spec["id_col"], spec["dates_between_col"], *(spec["value_cols"] or [])) if c]
+    if missing := [c for c in named if c not in texts]:
+        raise ValueError(f"merge columns {missing} are not in the report")
+    types = dict(plan) | dict.fromkeys(constants, "string")
+    compared = [F.nullif(texts[c], F.lit("")).alias(f"__by_{c}") for c in (spec["id_col"], *(spec["value_cols"] or [])) if c]
+    if spec["dates_between_col"]:
+        compared.append(D.parse_timestamp_prefix(texts[spec["dates_between_col"]]).alias("__dated"))
+    return out.select("tenant_id", AUDIT_COLUMN, *[_typed_cell(c, types.get(n, "string")).alias(n) for n, c in texts.items()], *compared, R.SEQ)
+
+
+def load_report(spark: SparkSession, pages_df: DataFrame, name: str, spec: dict, root: str) -> DataFrame:
+    """Merges every pull of one report, in order and for each tenant, into the
+    report's own table, published whole under ``root``.  Returns the data rows
+    received, deleted and stored per tenant."""
+    rows = report_rows(pages_df, column_plan(pages_df), spec)
+    by_id, by_date, by_values = bool(spec["id_col"]), bool(spec["dates_between_col"]), bool(spec["value_cols"])
+    merges = rows.groupBy(R.SEQ).agg(F.first("tenant_id").alias("__tenant")).withColumns({
+        "__by_keys": F.lit(by_id), "__by_values": F.lit(by_values),
+        "__date_col": F.lit("__dated" if by_date else None).cast("string")})
+    judged = R.judge(rows, rows, merges, [f"__by_{spec['id_col']}"] if by_id else [],
+                     value_cols=[f"__by_{c}" for c in spec["value_cols"] or []], date_cols=["__dated"] if by_date else [])
+    judged.write.parquet(f"{root}/judged/{name}")
+    judged = spark.read.parquet(f"{root}/judged/{name}")
+    VersionedTable(spark, f"{root}/{name}").publish(R.survivors(judged, [c for c in rows.columns if not c.startswith("__")]))
+    counts = judged.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("received"), F.count(R.DEATH).alias("deleted"))
+    tenants = pages_df.select("tenant_id").distinct()
+    return (tenants.join(counts, "tenant_id", "left").fillna(0, ["received", "deleted"])
+            .select(F.lit(name).alias("report_name"), "tenant_id", "received", "deleted", (F.col("received") - F.col("deleted")).alias("stored")))
 
 
 # Reports loaded at the same time by report_pages_load.
@@ -284,36 +294,19 @@ REPORT_LOAD_THREADS = 4
 
 
 def report_pages_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every report's pages, clean, type and stamp them, and merge
-    each report that has a load spec into its own table by that spec.
-    Returns one summary row per report: its spec, merge, pulls, rows
-    received and rows stored (reports without a spec load nothing).  A report
-    whose spec is invalid is an error.
+    """Decode every report's pages, clean, type and stamp them, and merge each
+    report into its own table.  Returns the data rows received, deleted and stored
+    per report and tenant.
 
     Each report is its own table with its own columns, so each is one
     load; the loads are independent and are submitted from a few threads,
     so that Spark runs their jobs side by side."""
-    from ingestry.plans.loads import spec_table
-    from ingestry.session import work_dir
-
     pg = pages(spark, folder)
-    specs = {r["table_name"]: r.asDict() for r in spec_table(spark, folder).collect()}
-    root = work_dir(spark, "report_tables")
-
-    def one(name: str) -> tuple:
-        spec = specs.get(name)
-        mine = pg.where(F.col("report_name") == name)
-        if spec is not None and not spec["valid"]:
-            raise ValueError(f"load spec {spec['spec_name']} names no valid merge; the rows of {name} would be lost")
-        if spec is None:
-            return (name, None, None, None, 0, mine.select(F.explode("data")).count(), 0)
-        stats = load_report(spark, mine, spec, root)
-        return (name, spec["table_name"], spec["spec_name"], spec["merge_kind"],
-                stats["pulls"], stats["rows_received"], stats["rows_stored"])
-
+    specs = {r["table_name"]: r.asDict() for r in read_table(spark, folder, "load_specs").collect()}
     names = [r[0] for r in pg.select("report_name").distinct().orderBy("report_name").collect()]
-    with ThreadPoolExecutor(max_workers=max(1, min(REPORT_LOAD_THREADS, len(names)))) as pool:
-        out = list(pool.map(one, names))
-    return spark.createDataFrame(out, "report_name string, table_name string, spec_name string, "
-                                      "merge_kind string, pulls long, rows_received long, "
-                                      "rows_stored long")
+    own = {name: report_spec(name, specs) for name in names}
+    root = work_dir(spark, "report_tables")
+    with ThreadPoolExecutor(max_workers=REPORT_LOAD_THREADS) as pool:
+        each = list(pool.map(lambda name: load_report(spark, pg.where(F.col("report_name") == name), name, own[name], root), names))
+    empty = spark.createDataFrame([], "report_name string, tenant_id string, received long, deleted long, stored long")
+    return reduce(DataFrame.unionByName, each, empty)

@@ -19,6 +19,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: A version's file; the first version after a reset is marked.
 _VERSION = re.compile(r"v-(\d{8})(-reset)?\.json")
@@ -102,7 +103,9 @@ class VersionedTable:
         record = self._record(version)
         if record is None:
             raise FileNotFoundError(f"no such published version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{record['folder']}")
+        # A version without rows may have no file to take the schema from.
+        schema = StructType.fromJson(record["schema"])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{record['folder']}")
 
     def meta(self, version: int | None = None) -> dict:
         return (self._record(version) or {}).get("meta") or {}
@@ -118,7 +121,7 @@ class VersionedTable:
             w = w.partitionBy(*partition_by)
         w.parquet(f"{self.root}/{folder}")
         v = (self.latest() or 0) + 1
-        self._fs.commit_text(json.dumps({"folder": folder, "meta": meta}, sort_keys=True),
+        self._fs.commit_text(json.dumps({"folder": folder, "meta": meta, "schema": df.schema.jsonValue()}, sort_keys=True),
                              f"v-{v:08d}{'-reset' if reset else ''}.json")
         return v
 

@@ -59,11 +59,10 @@ class PullLedger:
         first = R.seq_struct(F.lit(str(own["t"])).cast("timestamp_ntz"), F.lit(own["p"]), F.lit(own["c"]))
         later = stored.where(F.col(R.SEQ) > first).drop(_ENDED)
         late = not later.isEmpty()
-        others = later.unionByName(batch) if late else batch
-        names = [*self.columns, "spec_name"]
-        before = self.rules.judge(stored, batch).withColumn(_ENDED, F.least(_ENDED, R.DEATH)).select(*names, R.SEQ, _ENDED)
-        new = self.rules.judge(batch, others).select(*names, R.SEQ, F.col(R.DEATH).alias(_ENDED))
-        self._publish(before.unionByName(new), meta | {"late": late, "pull": own["p"]})
+        new = self.rules.judge(batch, later).withColumnRenamed(R.DEATH, _ENDED) if late else batch
+        every = stored.unionByName(new, allowMissingColumns=True)
+        judged = self.rules.judge(every, batch, keep=R.held).withColumn(_ENDED, F.least(_ENDED, R.DEATH)).drop(R.DEATH)
+        self._publish(judged, meta | {"late": late, "pull": own["p"]})
 
 
 def apply_pulls(ledger: PullLedger, order_by: list[str], rows_of: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:

@@ -30,7 +30,9 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, max_files_
     stream = spark.readStream.schema(schema)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    return stream.parquet(source)
+    # A stream takes a plain path for a folder; a pattern may also name one file.
+    source = source.rstrip("/")
+    return stream.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def start(stream: DataFrame, run, checkpoint: str, available_now: bool):

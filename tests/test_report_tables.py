@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
-import tempfile
 from collections import Counter
 
 import pandas as pd
@@ -15,27 +14,13 @@ from pyspark.sql import functions as F
 
 from ingestry.functions.text import normalize_label
 from ingestry.plans import reports as RP
-from ingestry.plans.loads import spec_table
+from ingestry.sinks.versioned import VersionedTable
 
 CTRL = re.compile("[\x00\t\n\r]")
-BIGINT = re.compile(r"^[+-]?[0-9]+$")
-DOUBLE = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-PREFIX = re.compile(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
 FULL = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$")
 DATE = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$")
 
 
-def _date_prefix(v):
-    if v is None or not PREFIX.match(v[:10]):
-        return False
-    y, m, d = (int(x) for x in v[:10].split("-"))
-    try:
-        dt.date(y, m, d)
-        return True
-    except ValueError:
-        return False
-
-
 def _ts(v):
     if v is None:
         return None
@@ -64,81 +49,68 @@ def decode(pages):
     return out
 
 
-def infer(values):
-    vals = [v for v in values if v not in (None, "")]
-    if all(BIGINT.match(v) and -2**63 <= int(v) < 2**63 for v in vals):
-        return "bigint"
-    if all(DOUBLE.match(v) for v in vals):
-        return "double"
-    if all(v.lower() in ("true", "false") for v in vals):
-        return "boolean"
-    return "string"
+def merge_columns(folder):
+    """(id column, date column, value columns, constants) of each report."""
+    specs = {s["table_name"]: s for s in pd.read_parquet(os.path.join(folder, "load_specs.parquet")).to_dict("records")}
+    own = {"estimates": ("estimate_id", "creation_date", [], []), "invoice_items": (None, "scheduled_date", [], []), "audit_trail": (None, "date", [], [])}
+    listed = lambda x: [] if x is None or x is pd.NA else list(x)
+    for name, s in specs.items():
+        own[name] = (s["id_col"] or None, s["dates_between_col"] or None, listed(s["value_cols"]), listed(s["add_cols"]))
+    return own
+
+
+def brute_load(pages, merge):
+    """Applies the batches of one report one after another, each to its tenant's
+    own rows.  Returns the rows that stay and (received, deleted) per tenant."""
+    key, date, values, constants = merge
+    pages = pages.assign(first=pages.groupby(["pull_id", "tenant_id"]).received_at.transform("min"))
+    tables, counts = {}, {tenant: [0, 0] for tenant in pages.tenant_id}
+    for (first, _, tenant), own in pages.sort_values("page_id").groupby(["first", "pull_id", "tenant_id"]):
+        batch = decode(own)
+        end = (first - pd.Timedelta(days=1)).date()
+        for row in batch:
+            row.update({a["name"]: a["value"] for a in constants})
+            if constants:
+                row.update(data_end_date=str(end), data_start_date=str(end.replace(day=1)))
+        dates = [x for row in batch if date and (x := _ts(row.get(date)))]
+        seen = {c: {row.get(c) for row in batch} - {None, ""} for c in [*values, *([key] if key else [])]}
+
+        def goes(row):
+            at = _ts(row.get(date)) if date else None
+            return bool(dates and at and min(dates) <= at <= max(dates) or key and row.get(key) in seen[key]
+                        or values and all(row.get(c) in seen[c] for c in values))
+
+        before = tables.get(tenant, [])
+        kept = [row for row in before if not goes(row)]
+        counts[tenant][0] += len(batch)
+        counts[tenant][1] += len(before) - len(kept)
+        tables[tenant] = kept + batch
+    return [row for rows in tables.values() for row in rows], counts
 
 
-def convert(v, typ):
-    if v is None:
-        return None
-    if typ == "bigint":
-        return int(v) if BIGINT.match(v.strip()) else None
-    if typ == "double":
-        return float(v) if DOUBLE.match(v.strip()) else None
-    if typ == "boolean":
-        return {"true": True, "false": False}.get(v.lower())
-    if typ == "timestamp":
-        return _ts(v)
-    return v
-
-
-def brute_load(folder, report, spec):
-    pages = pd.read_parquet(os.path.join(folder, "report_pages.parquet"))
-    pages = pages[pages.report_name == report]
-    recs = decode(pages)
-    cols = sorted({k for r in recs for k in r} - {"pull_id", "tenant_id"})
-    types = {}
-    for c in cols:
-        vals = [r.get(c) for r in recs]
-        t = infer(vals)
-        if t == "string" and any(_date_prefix(v) for v in vals):
-            t = "timestamp"
-        types[c] = t
-    first = pages.groupby("pull_id").received_at.min()
-    for r in recs:
-        for c in cols:
-            r[c] = convert(r.get(c), types[c])
-    order = sorted(first.index, key=lambda k: (first[k], k))
-    table = []
-    for pid in order:
-        batch = [r for r in recs if r["pull_id"] == pid]
-        tenant = batch[0]["tenant_id"]
-        in_scope = [(t["tenant_id"] == tenant or t["tenant_id"] is None) for t in table]
-        if spec["merge_kind"] == "replace_date_range":
-            d = spec["dates_between_col"]
-            vals = [b[d] for b in batch if b[d] is not None]
-            if vals:
-                lo, hi = min(vals), max(vals)
-                table = [t for t, s in zip(table, in_scope)
-                         if not (s and t[d] is not None and lo <= t[d] <= hi)]
-        elif spec["merge_kind"] == "replace_by_value_sets":
-            sets = {c: {b[c] for b in batch if b[c] is not None} for c in spec["value_cols"]}
-            table = [t for t, s in zip(table, in_scope)
-                     if not (s and all(t[c] is not None and t[c] in sets[c] for c in sets))]
-        table.extend(batch)
-    return table
-
-
-@pytest.mark.parametrize("report,cols", [("calls", ["tenant_id", "customer_name", "call_date"]),
-                                         ("dispatch", ["tenant_id", "month", "day", "zone"]),
-                                         ("timesheets", ["tenant_id", "technician_id",
-                                                         "timesheet_activity_date"])])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_report_table_equals_pull_by_pull(spark, request, which, report, cols):
+def test_counts_of_all_reports_equal_pull_by_pull(spark, request, which):
     folder = request.getfixturevalue(which)
-    spec = {r["table_name"]: r.asDict() for r in spec_table(spark, folder).collect()}[report]
-    root = tempfile.mkdtemp(prefix="report-tables-")
-    pages = RP.pages(spark, folder).where(F.col("report_name") == report)
-    RP.load_report(spark, pages, spec, root)
-    got = spark.read.parquet(sorted(
-        os.path.join(root, report, d) for d in os.listdir(os.path.join(root, report)))[-1])
-    want = Counter(tuple(r.get(c) for c in cols) for r in brute_load(folder, report, spec))
-    have = Counter(tuple(r[c] for c in cols) for r in got.select(*cols).collect())
-    assert have == want
+    pages = pd.read_parquet(os.path.join(folder, "report_pages.parquet"))
+    merges = merge_columns(folder)
+    want = {(name, tenant): (received, deleted, received - deleted) for name, own in pages.groupby("report_name")
+            for tenant, (received, deleted) in brute_load(own, merges[name])[1].items()}
+    assert len({name for name, _ in want}) == 8
+    got = {(r.report_name, r.tenant_id): (r.received, r.deleted, r.stored) for r in RP.report_pages_load(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("report,texts", [("calls", ["customer_name"]), ("technician_performance", ["data_timeframe", "data_start_date", "data_end_date"])])
+def test_report_table_equals_pull_by_pull(spark, odd_dir, tmp_path, report, texts):
+    pages = pd.read_parquet(os.path.join(odd_dir, "report_pages.parquet"))
+    specs = {r["table_name"]: r.asDict() for r in spark.read.parquet(f"{odd_dir}/load_specs.parquet").collect()}
+    RP.load_report(spark, RP.pages(spark, odd_dir).where(F.col("report_name") == report), report, RP.report_spec(report, specs), str(tmp_path))
+    rows, _ = brute_load(pages[pages.report_name == report], merge_columns(odd_dir)[report])
+    want = Counter(tuple(r.get(c) for c in ["tenant_id", *texts]) for r in rows)
+    got = VersionedTable(spark, f"{tmp_path}/{report}").read()
+    assert Counter(tuple(r) for r in got.select("tenant_id", *texts).collect()) == want
+
+
+def test_report_without_merge_columns_is_an_error():
+    with pytest.raises(ValueError, match="no merge columns"):
+        RP.report_spec("calls", {"calls": {"id_col": "", "dates_between_col": None, "value_cols": []}})

@@ -69,7 +69,8 @@ def test_stream_over_a_folder_of_part_files_equals_batch_load(spark, small_dir,
     for name in ("job_store", "load_specs"):
         os.symlink(f"{small_dir}/{name}.parquet", f"{tmp_path}/{name}.parquet")
     assert equal(jobs_stream_load(spark, str(tmp_path)), jobs_report_load(spark, small_dir))
-    assert equal(report_cells_stream(spark, str(tmp_path)), report_payload_cells(spark, small_dir))
+    for folder in (str(tmp_path), small_dir):  # part files, and one file
+        assert equal(report_cells_stream(spark, folder), report_payload_cells(spark, small_dir))
 
 
 def test_estimates_in_any_order_and_after_stops(spark, odd_dir, tmp_path, monkeypatch):
@@ -87,7 +88,7 @@ def test_estimates_in_any_order_and_after_stops(spark, odd_dir, tmp_path, monkey
     land(src, "pull_id", ids[4:], landing, 4)
 
     def stopped(*_):
-        raise KeyboardInterrupt
+        raise OSError("made up: the writer stops here")
 
     with monkeypatch.context() as m:
         m.setattr(_FS, "commit_text", stopped)
