@@ -10,7 +10,8 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from ingestry.plans.loads import report_requests
 from ingestry.sources.json_records import read_json_records
@@ -24,14 +25,13 @@ RECORD = StructType([
 ])
 
 # Made-up employee pages: a NULL array, an empty array, a NULL name,
-# a repeated record, a page without the key and a page with an empty list.
+# a repeated record and a page with an empty list.
 PAGES = [
     {"employees": [{"id": 1, "full_name": "Ann\tLee", "managers": [{"account_id": 7}]},
                    {"id": 2, "full_name": None, "managers": None}],
      "next": "page-2"},
     {"employees": [{"id": 3, "full_name": "Bo", "managers": []},
                    {"id": 3, "full_name": "Bo", "managers": []}]},
-    {"cost_centers": [{"id": 9}]},
     {"employees": []},
 ]
 
@@ -76,7 +76,29 @@ def test_json_records_inferred(spark):
 
 def test_json_records_missing_key(spark):
     with pytest.raises(ValueError):
-        read_json_records(spark, _write_pages(PAGES[2:3]), "employees")
+        read_json_records(spark, _write_pages([{"cost_centers": [{"id": 9}]}]), "employees")
+
+
+# Made-up broken answers: cut off, without the list, with a NULL list, and with a
+# text for a number.
+@pytest.mark.parametrize("bad", ['{"employees": [{"id": 1}', '{"staff": []}', '{"employees": null}', '{"employees": [{"id": "x"}]}'])
+def test_one_broken_document_stops_the_read(spark, tmp_path, bad):
+    (tmp_path / "good.json").write_text('{"employees": [{"id": 1}]}')
+    (tmp_path / "bad.json").write_text(bad)
+    with pytest.raises(Exception, match="bad.json"):
+        read_json_records(spark, str(tmp_path), "employees", RECORD).collect()
+
+
+def test_exact_values_in_json_documents(spark, tmp_path):
+    """Large ids, microseconds, control characters, and NULL, empty and absent
+    apart; identifiers that must not be stored are not read."""
+    record = {"full_name": "A\x00\t\"é\n ", "id": 2**63 - 1, "managers": [], "social_security": "made up"}
+    (tmp_path / "a.json").write_text(json.dumps({"employees": [record, {"id": -(2**63)}, {"full_name": ""}], "at": "2024-01-02 03:04:05.123456"}, indent=1))
+    schema = StructType([*RECORD.fields, StructField("social_security", StringType())])
+    df = read_json_records(spark, str(tmp_path), "employees", schema, envelope=StructType([StructField("at", TimestampNTZType())]))
+    assert df.columns == ["at", "id", "full_name", "managers"]
+    at = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
+    assert [tuple(r) for r in df.collect()] == [(at, 2**63 - 1, record["full_name"], []), (at, -(2**63), None, None), (at, None, "", None)]
 
 
 # ---------------------------------------------------------------- report pages
