@@ -52,16 +52,18 @@ class PullLedger:
 
     def apply(self, batch: DataFrame, meta: dict) -> None:
         """Takes in one pull: its rows with ``spec_name`` and sequence number."""
-        own = batch.agg(F.min(R.SEQ).alias("first")).first()["first"]
+        head = batch.agg(F.min(R.SEQ).alias("first"), F.first("spec_name").alias("spec")).first()
+        own = head["first"]
         if own is None:
             return
         stored = self.table.read().drop("live")
         first = R.seq_struct(F.lit(str(own["t"])).cast("timestamp_ntz"), F.lit(own["p"]), F.lit(own["c"]))
         later = stored.where(F.col(R.SEQ) > first).drop(_ENDED)
-        late = not later.isEmpty()
-        new = self.rules.judge(batch, later).withColumnRenamed(R.DEATH, _ENDED) if late else batch
+        after = {r["spec_name"] for r in later.select("spec_name").distinct().collect()}
+        late = bool(after)
+        new = self.rules.only(after).judge(batch, later).withColumnRenamed(R.DEATH, _ENDED) if late else batch
         every = stored.unionByName(new, allowMissingColumns=True)
-        judged = self.rules.judge(every, batch, keep=R.held).withColumn(_ENDED, F.least(_ENDED, R.DEATH)).drop(R.DEATH)
+        judged = self.rules.only({head["spec"]}).judge(every, batch, keep=R.held).withColumn(_ENDED, F.least(_ENDED, R.DEATH)).drop(R.DEATH)
         self._publish(judged, meta | {"late": late, "pull": own["p"]})
 
 

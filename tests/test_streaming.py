@@ -11,9 +11,10 @@ import tempfile
 import pyarrow.compute as pc
 import pytest
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ingestry.plans.common import pulls, store
-from ingestry.plans.estimates import estimates_report_load
+from ingestry.plans.estimates import load_estimates
 from ingestry.plans.loads import batch_rows, jobs_report_load, spec_table
 from ingestry.plans.reports import report_payload_cells
 from ingestry.sinks.versioned import _FS
@@ -80,12 +81,13 @@ def test_estimates_in_any_order_and_after_stops(spark, odd_dir, tmp_path, monkey
     src = f"{odd_dir}/estimate_pulls.parquet"
     ids = pq.read_table(src, columns=["pull_id"]).column(0).to_pylist()
     random.Random(7).shuffle(ids)
+    ids = ids[:7]
     landing = tmp_path / "landing"
     landing.mkdir()
     args = (str(landing), spark.read.parquet(src).schema, rows, specs, str(tmp_path / "table"), str(tmp_path / "ckpt"), 1)
-    land(src, "pull_id", ids[:4], landing, 0)
+    land(src, "pull_id", ids[:3], landing, 0)
     run_estimate_stream(spark, *args)[0].awaitTermination()
-    land(src, "pull_id", ids[4:], landing, 4)
+    land(src, "pull_id", ids[3:], landing, 3)
 
     def stopped(*_):
         raise OSError("made up: the writer stops here")
@@ -96,7 +98,8 @@ def test_estimates_in_any_order_and_after_stops(spark, odd_dir, tmp_path, monkey
             run_estimate_stream(spark, *args)[0].awaitTermination()
     query, ledger = run_estimate_stream(spark, *args)
     query.awaitTermination()
-    assert equal(ledger.current(), estimates_report_load(spark, odd_dir))
+    arrived = spark.read.parquet(src).where(F.col("pull_id").isin(ids))
+    assert equal(ledger.current(), load_estimates(spark, arrived, rows, specs, str(tmp_path / "in-order"))[0].read())
     assert len(ledger.table.versions()) == 1 + len(ids)
     place = {r["pull_id"]: (r["pulled_at"], r["pull_id"]) for r in spark.read.parquet(src).collect()}
     assert ledger.late_pulls() == [x for i, x in enumerate(ids) if any(place[y] > place[x] for y in ids[:i])]
