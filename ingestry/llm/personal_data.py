@@ -65,7 +65,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
         done = domain.end() if domain else at + 1
         at = text.find("@", done)
     for match in _IP.finditer(text):
-        if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in match[0].split(".")):
+        if all(len(x) < 4 and int(x or "0") < 256 for x in (part.lstrip("0") for part in match[0].split("."))):
             found.append((match.start(), 1, match.end()))
     for match in _DIGITS.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")

@@ -75,6 +75,12 @@ def plain_spans(text):
     return sorted(out)
 
 
+def test_address_with_very_many_zeros():
+    text = "0" * 5000 + ".1.1.1"
+    assert strict_spans(text) == [(0, 1, len(text))]
+    assert strict_spans("9" * 5000 + ".1.1.1") == []
+
+
 def test_strict_spans():
     random.seed(5)
     # Pieces of made-up addresses and numbers.
