@@ -3,14 +3,18 @@ enriched and spread into one wide row per employee."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ingestry.functions.columns import drop_sensitive_columns as drop_sensitive
 from ingestry.operators import merge as M
 from ingestry.operators import nested as N
 from ingestry.session import work_dir
 from ingestry.sinks.versioned import VersionedTable
+from ingestry.sources.keyed import RecordService, fetch_by_key
 from ingestry.sources.tables import read_table
 
 # Public address of a published staff photo: prefix, employee id, '.jpg'.
@@ -246,3 +250,21 @@ def hr_employees_upsert(spark: SparkSession, folder: str) -> DataFrame:
 HR_EMPLOYEES_UPSERT_SQL = ("WITH m AS (SELECT *, max(pulled_at) OVER (PARTITION BY id) mp "
                            "FROM hr_employees) SELECT " + _FLAT_SQL.format(extra="")
                            + " FROM m WHERE pulled_at = mp")
+
+
+def working_staff(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of everyone who worked a job or recorded time."""
+    jobs = read_table(spark, folder, "job_store").select(F.col("technician_id").alias("id"))
+    times = read_table(spark, folder, "time_entry_sets").select(F.col("employee.account_id").alias("id"))
+    return jobs.union(times).where("id IS NOT NULL").distinct()
+
+
+def staff_records(ids: DataFrame, connect: Callable[[], RecordService], **how) -> DataFrame:
+    """Name, status and default job of each id, from its detail and its pay
+    record; what the service doesn't answer is NULL."""
+    text, number = StringType(), LongType()
+    requests = {"detail": StructType([StructField("full_name", text), StructField("status", text)]),
+                "pay": StructType([StructField("default_job", StructType([StructField("id", number)]))])}
+    found = fetch_by_key(ids, "id", requests, connect, **how)
+    return found.select("id", F.col("detail").isNotNull().alias("detail_found"), "detail.full_name", "detail.status",
+                        F.col("pay.default_job.id").alias("default_job_id"))

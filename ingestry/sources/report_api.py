@@ -25,7 +25,7 @@ import datetime as dt
 import importlib
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -35,6 +35,8 @@ PAGE_SCHEMA = ("spec_name string, tenant_id string, report_name string, chunk_no
                "chunk_to date, page_no int, fields array<struct<label: string>>, "
                "data array<array<string>>")
 REQUEST_COLUMNS = ("spec_name", "tenant_id", "report_name", "chunk_no", "chunk_from", "chunk_to")
+#: A request is made once and tried again up to three times.
+ATTEMPTS = 4
 DEFAULT_TRANSPORT = "ingestry.sources.report_api:LandedPages"
 
 
@@ -42,6 +44,17 @@ class TransientError(Exception):
     """A fetch failure that may succeed when tried again."""
 
 
+def retried(ask: Callable[[], dict], attempts: int, backoff: float) -> dict:
+    """The answer to ``ask``, which is called again after each transient
+    failure, at most ``attempts`` times in all; the last failure is raised."""
+    for attempt in range(1, attempts):
+        try:
+            return ask()
+        except TransientError:
+            time.sleep(backoff * 2 ** (attempt - 1))
+    return ask()
+
+
 class LandedPages:
     """Serves report pages from landed response files.  The root may be any
     location pyarrow's file systems open (local, HDFS, object stores)."""
@@ -77,7 +90,7 @@ class _Reader(DataSourceReader):
         self.options = dict(options)
         self.requests = json.loads(self.options["requests"])
         self.page_size = int(self.options.get("page_size", 25000))
-        self.attempts = int(self.options.get("attempts", 3))
+        self.attempts = int(self.options.get("attempts", ATTEMPTS))
         self.backoff = float(self.options.get("backoff_seconds", 1.0))
 
     def partitions(self):
@@ -85,15 +98,8 @@ class _Reader(DataSourceReader):
                          r["chunk_from"], r["chunk_to"]) for r in self.requests]
 
     def _fetch(self, transport, p: _Request, page_no: int) -> dict:
-        for attempt in range(1, self.attempts + 1):
-            try:
-                return transport.fetch(p.tenant_id, p.report_name, p.chunk_from, p.chunk_to,
-                                       page_no, self.page_size)
-            except TransientError:
-                if attempt == self.attempts:
-                    raise
-                time.sleep(self.backoff * 2 ** (attempt - 1))
-        raise AssertionError("unreachable")
+        return retried(lambda: transport.fetch(p.tenant_id, p.report_name, p.chunk_from, p.chunk_to,
+                                               page_no, self.page_size), self.attempts, self.backoff)
 
     def read(self, partition: _Request) -> Iterator[tuple]:
         if partition is None:  # no requests: Spark still reads one empty partition
