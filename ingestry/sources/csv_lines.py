@@ -20,19 +20,20 @@ from ingestry.functions.text import snake_col, trim_col
 # field content, so the record separator is set to a noncharacter.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true",
                "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE",
-               "lineSep": "\uffff"}
+               "lineSep": "\uffff", "maxColumns": "1000000"}
 
 
-def max_fields(lines: DataFrame) -> int:
-    """Upper bound of fields per line: commas + 1 (quoted commas only make
-    it larger).  One small aggregate."""
-    n = lines.agg(F.max(F.size(F.split(F.col("line"), ",", -1)))).first()[0]
+def header_width(heads: DataFrame) -> int:
+    """Upper bound of fields per header: commas + 1 (quoted commas only make
+    it larger).  Fields of a data line beyond its header have no name, so data
+    lines don't count."""
+    n = heads.agg(F.max(F.size(F.split(F.col("header"), ",", -1)))).first()[0]
     return max(int(n or 1), 1)
 
 
 def parse_fields(line: Column, width: int) -> Column:
-    """The CSV fields of one line as an array of ``width`` strings (NULL
-    past the last field)."""
+    """The first CSV fields of one line as an array of ``width`` strings
+    (NULL past the last field)."""
     schema = ", ".join(f"f{i} STRING" for i in range(width))
     parsed = F.from_csv(line, schema, CSV_OPTIONS)
     return F.array(*[parsed[f"f{i}"] for i in range(width)])
@@ -70,8 +71,9 @@ def parse_report_lines(lines: DataFrame, columns: Mapping[str, str],
     unparseable values are NULL.  One row per data line, repeats kept, with
     report_id and line_no first.
     """
-    width = max_fields(lines)
-    heads = header_lines(lines).select(
+    heads = header_lines(lines)
+    width = header_width(heads)
+    heads = heads.select(
         "report_id", "header_no",
         F.transform(parse_fields(F.col("header"), width), lambda n: snake_col(n)).alias("__names"))
     data = lines.join(heads, "report_id").where(
