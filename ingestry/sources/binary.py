@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ def _reader(root: str, schema: StructType):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
-        store, base = fs.FileSystem.from_uri(root)
+        store, base = fs.FileSystem.from_uri(quote(root, safe=":/@?=&%"))
         for batch in batches:
             for i, path in enumerate(batch["path"].to_pylist()):
                 with store.open_input_stream(f"{base.rstrip('/')}/{path.partition(inside)[2]}") as file:
