@@ -11,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestry.llm.tables import saved
-
 #: Rule (host/path) and verdict.  A rule holds for a host and its subdomains.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Levels of a path that a template tells apart; all beyond are one wildcard.
-DEPTH = 4
 #: A template's share of good pages counts as if it had so many more pages,
 #: shared like its parent's.
 SMOOTHING = 5.0
@@ -45,11 +41,17 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def template(path: Column) -> Column:
-    """The segments of a path, with `*` for those that hold a digit or are very
-    long, and one `*` for all beyond DEPTH."""
+    """The segments of a path, with `*` for those that hold a digit or are very long."""
     parts = F.filter(F.split(path, "/"), lambda part: part != "")
-    general = F.transform(parts, lambda part: F.when(part.rlike("[0-9]") | (F.length(part) > 40), "*").otherwise(part))
-    return F.when(F.size(general) > DEPTH, F.concat(F.slice(general, 1, DEPTH), F.array(F.lit("*")))).otherwise(general)
+    return F.transform(parts, lambda part: F.when(part.rlike("[0-9]") | (F.length(part) > 40), "*").otherwise(part))
+
+
+def nodes(paths: DataFrame) -> DataFrame:
+    """`paths` (with `host` and `template`) once for each node of the tree from
+    the host down to the template, with its `level` and `node`, a hash of the
+    way to it."""
+    levels = paths.withColumn("level", F.explode(F.sequence(F.lit(0), F.size("template"))))
+    return levels.withColumn("node", F.xxhash64("host", F.slice("template", F.lit(1), F.col("level"))))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, labels: DataFrame | None = None,
@@ -65,60 +67,50 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, labels: Da
     """
     rules = RULES if rules is None else rules
     host, path = host_and_path(F.col(url_col))
-    own = pages.withColumns({"host": host, "path": path})
-    own = own.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    own = pages.select(F.struct(*kept).alias("row"), host.alias("host"), path.alias("path"))
+    own = own.withColumns({"rule": rule_for(F.col("host"), F.col("path"), rules), "template": template(F.col("path"))})
     of_rule, branch = F.lit(None).cast("string"), F.lit(0)
     for rule, verdict in rules.items():
         of_rule = F.when(F.col("rule") == rule, verdict).otherwise(of_rule)
         named = [part for part in rule.partition("/")[2].split("/") if part]
         branch = F.when(F.col("rule") == rule, len(named)).otherwise(branch)
-    own = own.withColumns({"_rule_verdict": of_rule, "_template": template(F.col("path"))})
     if labels is None:
-        known = own.filter("rule is not null").select("host", "_template", (F.col("_rule_verdict") == "allow").alias("good"),
-                                                      branch.alias("branch"))
+        known = own.filter("rule is not null").select("host", "template", (of_rule == "allow").alias("good"), branch.alias("branch"))
     else:
         host, path = host_and_path(F.col("url"))
-        known = labels.filter("good is not null").select(host.alias("host"), template(path).alias("_template"), "good", F.lit(1).alias("branch"))
-    rejected = rejected_templates(known).withColumn("_rejected", F.lit(True))
-    # Templates of a host are few; those of its pages are looked up level by level.
-    levels = own.select("host", "_template").distinct().withColumn("level", F.explode(F.sequence(F.lit(0), F.size("_template"))))
-    levels = levels.withColumn("node", F.slice("_template", F.lit(1), F.col("level")))
-    scored = levels.join(rejected.withColumnRenamed("_template", "node"), ["host", "node"]).groupBy("host", "_template").agg(
-        F.max(F.struct("level", "reject")).alias("_deepest")).select("host", "_template", "_deepest.reject")
-    judged = own.join(scored, ["host", "_template"], "left")
-    verdict = F.coalesce("_rule_verdict", F.when(F.col("reject"), "block").otherwise("allow"))
-    return judged.withColumn("verdict", verdict).select(*[c for c in own.columns if not c.startswith("_")], "verdict")
-
-
-def rejected_templates(known: DataFrame) -> DataFrame:
-    """`host`, `_template` and whether to `reject` it, for every node of the
-    labelled trees.
-
-    A label counts from level `branch` of its path on.  Nodes above all labels
-    have no share and reject nothing.  Shares are smoothed towards the parent's.
-    A node whose share is like the parent's is merged with its siblings of that
-    kind: it takes the parent's.
+        known = labels.filter("good is not null").select(host.alias("host"), template(path).alias("template"), "good", F.lit(1).alias("branch"))
+    judged = own.join(rejected_templates(own.select("host", "template").distinct(), known), ["host", "template"], "left")
+    verdict = F.coalesce(of_rule, F.when(F.col("reject"), "block").otherwise("allow"))
+    return judged.select(*[F.col("row").getField(c).alias(c) for c in kept], "host", "path", "rule", verdict.alias("verdict"))
+
+
+def rejected_templates(templates: DataFrame, known: DataFrame) -> DataFrame:
+    """`templates` (`host`, `template`) that share a node with labelled ones, and
+    whether to `reject` each.
+
+    A label counts from level `branch` of its path on.  The share of good labels
+    is followed from the host down to the deepest labelled node, however deep:
+    each node's is smoothed towards its parent's, and one that is like the
+    parent's is merged with its siblings of that kind and takes the parent's.
+    Nodes above all labels have no share and reject nothing.
     """
-    counts = known.groupBy("host", "_template", F.least("branch", F.size("_template")).alias("branch")).agg(
+    counts = known.groupBy("host", "template", F.least("branch", F.size("template")).alias("branch")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("good").cast("long")).alias("k"))
     counted = F.col("level") >= F.col("branch")
-    nodes = counts.withColumn("level", F.explode(F.sequence(F.lit(0), F.size("_template")))).groupBy(
-        "host", F.slice("_template", F.lit(1), F.col("level")).alias("_template"), "level").agg(
+    labelled = nodes(counts).groupBy("node", "level").agg(
         *[F.sum(F.when(counted, F.col(c)).otherwise(0)).alias(c) for c in ("n", "k")])
-    nodes = saved(nodes, "url-nodes")
-    first = F.when(F.col("n") > 0, (F.col("k") + SMOOTHING / 2) / (F.col("n") + SMOOTHING))
-    scored = nodes.filter("level = 0").select("host", "_template", first.alias("share"))
-    out = scored
-    for level in range(1, DEPTH + 2):
-        parent = scored.select("host", F.col("_template").alias("_parent"), F.col("share").alias("above"))
-        here = nodes.filter(F.col("level") == level).withColumn("_parent", F.slice("_template", 1, level - 1)).join(parent, ["host", "_parent"])
-        error = F.sqrt(F.try_divide(F.col("above") * (1 - F.col("above")), F.col("n")))
-        alike = F.abs(F.try_divide("k", "n") - F.col("above")) < SIMILAR * error
-        share = F.when(alike | (F.col("n") == 0), F.col("above")).when(F.col("above").isNull(), first).otherwise(
-            (F.col("k") + SMOOTHING * F.col("above")) / (F.col("n") + SMOOTHING))
-        scored = here.select("host", "_template", share.alias("share"))
-        out = out.union(scored)
-    return out.select("host", "_template", F.coalesce(F.col("share") < MIN_PURITY, F.lit(False)).alias("reject"))
+    chains = nodes(templates).join(labelled, ["node", "level"]).groupBy("host", "template").agg(
+        F.array_sort(F.collect_list(F.struct("level", "n", "k"))).alias("chain"))
+
+    def share(above: Column, node: Column) -> Column:
+        n, k = node["n"], node["k"]
+        error = F.sqrt(F.try_divide(above * (1 - above), n))
+        alike = F.abs(F.try_divide(k, n) - above) < SIMILAR * error
+        return F.when(alike | (n == 0), above).otherwise((k + SMOOTHING * F.coalesce(above, F.lit(0.5))) / (n + SMOOTHING))
+
+    purity = F.aggregate("chain", F.lit(None).cast("double"), share)
+    return chains.select("host", "template", F.coalesce(purity < MIN_PURITY, F.lit(False)).alias("reject"))
 
 
 def url_report(spark: SparkSession, folder: str) -> DataFrame:

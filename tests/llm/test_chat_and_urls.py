@@ -87,3 +87,13 @@ def test_a_blocked_branch_leaves_the_rest_of_its_host(spark):
     labels = spark.createDataFrame([(url, False) for url in blocked[:40]], "url string, good boolean")
     found = {r.url: r.verdict for r in judge_urls(pages, {}, labels).collect()}
     assert [found[url] for url in ("http://a.com/de/1", "http://a.com/fr/1", "http://a.com/")] == ["block", "allow", "allow"]
+
+
+def test_branches_that_part_deep_in_a_path(spark):
+    stem = "http://h.com/" + "/".join(f"part{c}" for c in "abcdefgh")
+    urls = {f"{stem}/{name}/{i}": good for name, good in (("bad", False), ("good", True)) for i in range(40)}
+    labels = spark.createDataFrame(list(urls.items()), "url string, good boolean")
+    pages = spark.createDataFrame([(f"{stem}/bad/x", "a", 1), (f"{stem}/good/x", "b", 2), ("http://h.com/" + "a/" * 1500, "c", 3)],
+                                  "url string, _mine string, reject int")
+    found = {(r["_mine"], r["reject"]): r.verdict for r in judge_urls(pages, {}, labels).collect()}
+    assert found == {("a", 1): "block", ("b", 2): "allow", ("c", 3): "allow"}
