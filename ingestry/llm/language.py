@@ -18,16 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestry.llm import rolling
+from ingestry.llm.tables import saved
 
 UNKNOWN = "und"
 GRAM = 4
 #: Slots of the filter, as a power of two, and how many an n-gram sets.
-SLOT_BITS = 20
+SLOT_BITS = 21
 PROBES = 2
-#: About so many labelled texts of each language are learned from ...
+#: About so many labelled texts of each language are learned from.
 MAX_TEXTS = 2_000
-#: ... and so many n-grams of each language are kept, the most frequent first.
-MAX_GRAMS = 60_000
 #: An n-gram belongs to a language if it is at least this frequent there,
 #: compared with the language where it is most frequent.
 MIN_SHARE = 0.25
@@ -105,13 +104,11 @@ class LanguageFilter:
     probes: int
 
     @classmethod
-    def build(cls, languages: list[str], found: list[tuple[np.ndarray, int]], gram: int = GRAM,
+    def build(cls, languages: list[str], words: np.ndarray, slots: np.ndarray, bits: np.ndarray, gram: int = GRAM,
               slot_bits: int = SLOT_BITS, probes: int = PROBES) -> LanguageFilter:
-        """From (n-gram hashes, language number) pairs."""
+        """From the mask `bits` of each slot of each mask word that has any."""
         masks = np.zeros((max(1, -(-len(languages) // 64)), 1 << slot_bits), np.uint64)
-        for hashes, language in found:
-            for slots in _slots(hashes, slot_bits, probes):
-                masks[language // 64][slots] |= np.uint64(1 << language % 64)
+        masks[words, slots] = bits
         full = [np.mean((masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) for i in range(len(languages))]
         return cls(languages, masks, np.array(full) ** probes, gram, slot_bits, probes)
 
@@ -140,17 +137,18 @@ class LanguageFilter:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_texts: int = MAX_TEXTS,
-        max_grams: int = MAX_GRAMS, gram: int = GRAM) -> LanguageFilter:
+        gram: int = GRAM) -> LanguageFilter:
     """A filter from labelled texts.  Rows without text or language teach nothing.
 
     Learning is bounded: about `max_texts` texts of each language are taken by
-    a hash of the text, then the `max_grams` most frequent n-grams of each.
+    a hash of the text.  All their n-grams count; what reaches the driver is one
+    mask for each slot of the filter.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda name: (-sizes[name], name))
     if not languages:
-        return LanguageFilter.build([], [], gram)
+        return LanguageFilter.build([], *[np.zeros(0, np.int64)] * 3, gram)
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     chosen = F.lit(False)
     number = F.lit(None).cast("int")
@@ -169,35 +167,33 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max
                         [pa.array(np.full(len(hashes), i, np.int32)), pa.array(hashes.view(np.int64)), pa.array(times)],
                         ["lang", "gram", "times"])
 
-    counts = known.filter(chosen).select("text", number.alias("lang")).mapInArrow(
-        counted, "lang int, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
-    top = [counts.filter(F.col("lang") == i).orderBy(F.desc("times"), "gram").limit(max_grams) for i in range(len(languages))]
-    each = []
-    for i, frame in enumerate(top):
-        rows = frame.toPandas()
-        each.append((rows["gram"].to_numpy(np.int64).view(np.uint64), rows["times"].to_numpy(float)))
-    return LanguageFilter.build(languages, _typical(each), gram)
-
-
-def _typical(each: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, int]]:
-    """The n-grams of each language that are not rare there compared with the
-    language where they are most frequent."""
-    rates = [times / max(1.0, times.sum()) for _, times in each]
-    hashes, place = np.unique(np.concatenate([h for h, _ in each]), return_inverse=True)
-    most = np.zeros(len(hashes))
-    np.maximum.at(most, place, np.concatenate(rates))
-    found, at = [], 0
-    for i, (own, _) in enumerate(each):
-        found.append((own[rates[i] >= MIN_SHARE * most[place[at:at + len(own)]]], i))
-        at += len(own)
-    return found
+    counts = saved(known.filter(chosen).select("text", number.alias("lang")).mapInArrow(
+        counted, "lang int, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times")), "gram-counts")
+    masks = _masks(counts, len(languages)).toPandas()
+    return LanguageFilter.build(languages, masks["word"].to_numpy(np.int64), masks["slot"].to_numpy(np.int64),
+                                masks["bits"].to_numpy(np.int64).view(np.uint64), gram)
+
+
+def _masks(counts: DataFrame, languages: int) -> DataFrame:
+    """`word`, `slot` and `bits` of the filter that holds, for each language, the
+    n-grams that are not rare there compared with the language where they are
+    most frequent."""
+    totals = {r["lang"]: r["total"] for r in counts.groupBy("lang").agg(F.sum("times").alias("total")).collect()}
+    rate = F.col("times") / F.get(F.array(*[F.lit(float(totals.get(i, 1))) for i in range(languages)]), F.col("lang"))
+    each = counts.withColumn("rate", rate).groupBy("gram").agg(
+        F.max("rate").alias("most"), F.collect_list(F.struct("lang", "rate")).alias("held"))
+    typical = F.filter("held", lambda x: x["rate"] >= MIN_SHARE * F.col("most"))
+    slots = [F.shiftrightunsigned("gram", i * SLOT_BITS).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)) for i in range(PROBES)]
+    marks = each.select(F.explode(typical).alias("x"), F.array(*slots).alias("slots")).select(
+        F.floor(F.col("x.lang") / 64).alias("word"), F.expr("shiftleft(1L, x.lang % 64)").alias("bit"), F.explode("slots").alias("slot"))
+    return marks.groupBy("word", "slot").agg(F.bit_or("bit").alias("bits"))
 
 
 def predict(model: LanguageFilter):
     """Column function: text -> struct of `lang`, `score` (0 to 1) and the
     number of n-grams, `grams`.  Texts that are null or have no letter are `und`
     with score 0."""
-    # The filter's size is fixed by its parameters: 8 MB for up to 64 languages.
+    # The filter's size is fixed by its parameters: 16 MB for up to 64 languages.
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang: string, score: double, grams: long>")
