@@ -13,7 +13,7 @@ from ingestry.operators.nested import explode_with_parent
 from ingestry.plans.common import store
 from ingestry.session import work_dir
 from ingestry.sinks.versioned import VersionedTable
-from ingestry.sources.csv_lines import header_names, parse_report_lines
+from ingestry.sources.csv_lines import header_names, parse_report_lines, typed
 from ingestry.sources.tables import read_table
 
 PERIOD_ANCHOR = "2024-12-15"
@@ -216,3 +216,40 @@ def time_summary_load(spark: SparkSession, folder: str) -> DataFrame:
     table = VersionedTable(spark, work_dir(spark, "time_summary"))
     table.publish(R.survivors(replayed, cols))
     return table.read()
+
+
+def payroll_hours_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in employees' time entries beside those of the time summary exports,
+    per employee and exported day, to be settled before payroll relies on them."""
+    return compare_hours(entry_sets(spark, folder), time_summary_load(spark, folder))
+
+
+def compare_hours(sets: DataFrame, summaries: DataFrame) -> DataFrame:
+    """One row per employee and day that either side has, for days on which
+    ``summaries`` has anyone's hours.  Regular and overtime entries count, by the
+    entry's own date; repeated summary rows count once."""
+    day = F.when(F.regexp_like("date", F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")), typed(F.col("date"), "date"))
+    keys = ["employee_id", "work_date"]
+    entered = (entries(sets).where(F.upper("pay_type").isin("REG", "OT"))
+               .select(F.col("employee_account_id").alias("employee_id"), day.alias("work_date"), "hours").dropna()
+               .groupBy(*keys).agg(F.sum("hours").alias("entry_hours")))
+    exported = (summaries.distinct().select("employee_id", F.col("date").alias("work_date"), "hours_total").dropna()
+                .groupBy(*keys).agg(F.sum("hours_total").alias("summary_hours")))
+    outcome = (F.when(F.col("summary_hours").isNull(), "entries_only").when(F.col("entry_hours").isNull(), "summary_only")
+               .when(F.abs(F.col("entry_hours") - F.col("summary_hours")) < 0.005, "equal").otherwise("different"))
+    entered = entered.join(exported.select("work_date").distinct(), "work_date", "left_semi")
+    return entered.join(exported, keys, "full").select(*keys, "entry_hours", "summary_hours", outcome.alias("outcome"))
+
+
+# Over time_entry_sets and the loaded table time_summary.
+PAYROLL_HOURS_CHECK_SQL = """
+WITH s AS (SELECT employee_id, date work_date, sum(hours_total) summary_hours FROM (SELECT DISTINCT * FROM time_summary)
+  WHERE employee_id IS NOT NULL AND date IS NOT NULL AND hours_total IS NOT NULL GROUP BY ALL),
+u AS (SELECT employee.account_id employee_id, unnest(time_entries) t FROM time_entry_sets),
+e AS (SELECT employee_id, try_cast(t.date AS DATE) work_date, sum(t.hours) entry_hours FROM u
+  WHERE upper(t.pay_type) IN ('REG', 'OT') AND employee_id IS NOT NULL AND t.hours IS NOT NULL
+    AND try_cast(t.date AS DATE) IN (SELECT work_date FROM s) GROUP BY ALL)
+SELECT employee_id, work_date, entry_hours, summary_hours, CASE WHEN summary_hours IS NULL THEN 'entries_only'
+  WHEN entry_hours IS NULL THEN 'summary_only' WHEN abs(entry_hours - summary_hours) < 0.005 THEN 'equal' ELSE 'different' END outcome
+FROM e FULL JOIN s USING (employee_id, work_date)
+"""
