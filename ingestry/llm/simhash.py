@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestry.llm import rolling
@@ -93,17 +93,17 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     masks = F.array(*[F.lit(m).cast("long") for m in _flips((max_bits + 1) // 2)])
     variants = prints.select("fingerprint", F.explode(F.transform(masks, lambda m: F.col("fingerprint").bitwiseXOR(m))).alias("variant"))
-    met = variants.groupBy("variant").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    met = met.filter("low < high")
+    # No more fingerprints meet at a variant than there are masks, so one shuffle
+    # brings them together.  Spark takes the variants for no larger than the
+    # fingerprints: in a join it would send all of them to the driver.
     if max_bits % 2 == 0:
         # All that meet at a variant are within the radius of each other, so a
         # link to the least is enough.
-        pairs = variants.join(met.select("variant", "low"), "variant").filter("low < fingerprint")
-        pairs = pairs.select(F.col("low").alias("src"), F.col("fingerprint").alias("dst"))
+        low = F.min("fingerprint").over(Window.partitionBy("variant"))
+        pairs = variants.select(low.alias("src"), F.col("fingerprint").alias("dst")).filter("src < dst")
     else:
-        near = variants.join(met.select("variant"), "variant")
-        pairs = near.join(near.withColumnRenamed("fingerprint", "other"), "variant").filter("fingerprint < other")
-        pairs = pairs.select(F.col("fingerprint").alias("src"), F.col("other").alias("dst"))
+        near = variants.groupBy("variant").agg(F.collect_set("fingerprint").alias("near")).filter("size(near) > 1")
+        pairs = near.select(F.explode("near").alias("src"), "near").select("src", F.explode("near").alias("dst")).filter("src < dst")
     return pairs.distinct().filter(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
 
 

@@ -10,9 +10,10 @@ from collections import Counter
 import pytest
 import xxhash
 
+from ingestry.llm.components import components
 from ingestry.llm.repeated_bytes import remove_repeated_bytes
 from ingestry.llm.repeated_words import remove_repeated_words
-from ingestry.llm.simhash import keep_one_of_each_group, near_duplicate_groups, fingerprint_of
+from ingestry.llm.simhash import keep_one_of_each_group, links, near_duplicate_groups, fingerprint_of
 from ingestry.llm.suffix_order import blind_trie_order, deep_shallow_order
 
 SCHEMA = "doc_id long, text string, kept_text string"
@@ -129,3 +130,15 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
         (1, "a b c d", "y"), (5, "quite another text", None), (None, None, None)]))
+
+
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_variants_of_fingerprints_are_never_broadcast(spark, tmp_path, capsys, max_bits):
+    """Fingerprints look small to Spark, but each has many variants."""
+    prints = [(7 << 20) ^ x for x in (0, 1, 2, 3, 7)] + [1 << 40]
+    spark.createDataFrame([(x,) for x in prints], "fingerprint long").write.parquet(f"{tmp_path}/prints")
+    found = links(spark.read.parquet(f"{tmp_path}/prints"), max_bits)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    groups = {r.node: r.root for r in components(found).collect()}
+    assert groups == {x: min(prints[:5]) for x in prints[:5] if x != min(prints[:5])}
