@@ -49,3 +49,9 @@ def test_plan_stays_in_the_jvm(spark, small_dir, query):
     text = plan_text(query(spark, small_dir))
     for op in FORBIDDEN:
         assert op not in text, op
+
+
+def test_pulled_rows_are_stamped_where_they_are(spark, small_dir):
+    """Few specs name all rows: shuffled by spec, most rows would meet in one task."""
+    plan = plan_text(J.batch_stamp(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
