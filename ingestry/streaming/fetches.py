@@ -1,7 +1,8 @@
 """Paged answers of a service, fetched by a stream that can be stopped.
 
 Requests lie as rows in a folder.  The stream takes them in order of arrival,
-its tasks fetch every page of a request, and the pages are appended to a folder.
+its tasks fetch every page of a request, and the rows of the pages are appended to
+a folder.
 Spark's checkpoint tells which requests are done, and the folder's own log which
 files count, so a stop at any point neither loses nor repeats a page.
 """
@@ -51,23 +52,31 @@ def pages_of(requests: DataFrame, connect: Callable[[], PageService], page_size:
                     yield pa.RecordBatch.from_pylist(
                         [{**request, "page_no": page_no, "fields": page["fields"], "data": page["data"]}], arrow)
 
-    return requests.repartition(*[q(c) for c in requests.columns]).mapInArrow(fetched, out)
+    # With a number, Spark keeps the tasks apart: requests are small, their answers aren't.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(tasks, *[q(c) for c in requests.columns]).mapInArrow(fetched, out)
 
 
 def fetch_all(spark: SparkSession, requests: str, schema: StructType, root: str, connect: Callable[[], PageService],
               files_per_batch: int = 100, **how) -> DataFrame:
     """The pages of all requests in the Parquet folder ``requests``, kept under
-    ``root``.  A call with the same ``root`` goes on where the last one stopped,
+    ``root``: each row of a page as ``cells``, beside the request's columns,
+    ``page_no`` and ``fields``.  A page without rows has one row, with NULL
+    ``cells``.  A call with the same ``root`` goes on where the last one stopped,
     and fetches only requests that came since."""
     asked = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(requests)
-    (pages_of(asked, connect, **how).writeStream.format("parquet").option("checkpointLocation", f"{root}/progress")
+    pages = pages_of(asked, connect, **how)
+    # Parquet is read thousands of rows at a time, which must not be whole pages.
+    rows = pages.select(*[q(c) for c in pages.columns if c != "data"], F.explode_outer("data").alias("cells"))
+    (rows.writeStream.format("parquet").option("checkpointLocation", f"{root}/progress")
      .trigger(availableNow=True).start(f"{root}/pages").awaitTermination())
     return spark.read.parquet(f"{root}/pages")
 
 
 def page_rows(pages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row for each data row of ``pages``, after its columns ``keep``.
+    """One typed row for each data row of ``pages`` from :func:`fetch_all`, after
+    its columns ``keep``.
     Cells are found by their label; a label that a page lacks gives NULL."""
-    rows = pages.select(*[q(c) for c in keep], "fields", F.explode("data").alias("__cells"))
-    cell = {f.name: F.get("__cells", F.nullif(F.array_position("fields", f.name), F.lit(0)).cast("int") - 1) for f in schema}
+    rows = pages.where("cells IS NOT NULL")
+    cell = {f.name: F.get("cells", F.nullif(F.array_position("fields", f.name), F.lit(0)).cast("int") - 1) for f in schema}
     return rows.select(*[q(c) for c in keep], *[cell[f.name].cast(f.dataType).alias(f.name) for f in schema])

@@ -67,3 +67,15 @@ def test_pages_are_fetched_once_across_a_stop(spark, tmp_path, page_size):
         pages = fetch_all(spark, asked, schema, root, Service, **how)
         rows = page_rows(pages, StructType.fromDDL("i int, text string, none string, empty string, absent long"), ["n"])
         assert sorted(map(tuple, rows.collect())) == [(n, i, "\t", None, "", None) for n in range(1, 8) for i in range(n)]
+
+
+def test_pages_are_stored_row_by_row(spark, tmp_path):
+    """A reader takes thousands of stored rows at once, so none may be a page."""
+    class Service:
+        def fetch(self, request, page_no, page_size):
+            return {"fields": ["i"], "data": [[str(i)] for i in range(request["n"])], "hasMore": False}
+
+    spark.createDataFrame([(0,), (50,)], "n int").write.parquet(f"{tmp_path}/asked")
+    pages = fetch_all(spark, f"{tmp_path}/asked", StructType.fromDDL("n int"), f"{tmp_path}/root", Service)
+    assert Counter(r.n for r in pages.collect()) == {0: 1, 50: 50}
+    assert sorted(r.i for r in page_rows(pages, StructType.fromDDL("i int")).collect()) == list(range(50))
