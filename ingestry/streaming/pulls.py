@@ -1,9 +1,9 @@
 """Merging pulls as they arrive, under Structured Streaming.
 
-A file stream reads the landed pulls; each is applied alone, as one published
-version of a :class:`~ingestry.streaming.ledger.PullLedger`, with the merge that
-its load spec names.  Spark's checkpoint and the ledger's metadata together make
-it exactly once: after a stop the stream goes on with the next pull.  A pull that
+A file stream reads the landed pulls.  Those of a micro-batch are applied one after
+another, each with the merge that its load spec names, and published as one version
+of a :class:`~ingestry.streaming.ledger.PullLedger`.  Spark's checkpoint and the ledger's metadata together make
+it exactly once: after a stop the stream goes on with the next micro-batch.  A pull that
 arrives after a later one takes its own place.
 
 A table's own path can be the source, be it one file or a folder of part files.

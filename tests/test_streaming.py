@@ -136,3 +136,18 @@ def test_cells_stream_restart_equals_batch_decode(spark, odd_dir):
     want = report_payload_cells(spark, odd_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_job_pulls_of_one_batch_are_one_version(spark, small_dir, tmp_path):
+    p, specs, target = pulls(spark, small_dir), spec_table(spark, small_dir), store(spark, small_dir)
+    two = [int(x) for x in ordered_pulls(small_dir)[:2]]
+    tables = []
+    for name, batches in (("together", [two]), ("alone", [two[:1], two[1:]])):
+        ledger = job_ledger(spark, target, specs, str(tmp_path / name))
+        run = apply_pulls(ledger, ["pulled_at"], lambda rows: batch_rows(rows, specs, target.schema, keep=["spec_name"]))
+        for number, ids in enumerate(batches):
+            run(p.where(p.pull_id.isin(ids)), number)
+        assert len(ledger.table.versions()) == 1 + len(batches)
+        tables.append(ledger)
+    for arrivals in (1, 2):
+        assert equal(tables[0].after(arrivals), tables[1].after(arrivals))
