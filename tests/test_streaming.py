@@ -151,3 +151,21 @@ def test_job_pulls_of_one_batch_are_one_version(spark, small_dir, tmp_path):
         tables.append(ledger)
     for arrivals in (1, 2):
         assert equal(tables[0].after(arrivals), tables[1].after(arrivals))
+
+
+def test_pulls_that_arrive_together_are_applied_one_after_another(spark, odd_dir, tmp_path):
+    """One version holds the table after every single arrival."""
+    rows, specs, arrived = (spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("estimate_rows", "estimate_specs", "estimate_pulls"))
+    query, ledger = run_estimate_stream(spark, f"{odd_dir}/estimate_pulls.parquet", arrived.schema, rows, specs,
+                                        str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert len(ledger.table.versions()) == 2
+    full = rows.select("pull_id").distinct().join(arrived, "pull_id").orderBy("arrived_at", "pull_id").collect()
+    ids = [r["pull_id"] for r in full]
+    place = {r["pull_id"]: (r["pulled_at"], r["pull_id"]) for r in full}
+    late = [x for i, x in enumerate(ids) if any(place[y] > place[x] for y in ids[:i])]
+    assert late and ledger.late_pulls() == late
+    for n in sorted({1, ids.index(late[0]) + 1, len(ids)}):
+        some = load_estimates(spark, arrived.where(F.col("pull_id").isin(ids[:n])), rows, specs, str(tmp_path / f"in-order-{n}"))[0].read()
+        assert equal(ledger.after(n), some)
+    assert equal(ledger.current(), some)
