@@ -3,6 +3,8 @@ plans stay in the JVM with no cartesian products or nested-loop joins."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ingestry.plans import analysis as AN
@@ -13,6 +15,7 @@ from ingestry.plans import loads as L
 from ingestry.plans import periods as PE
 from ingestry.plans import reports as RP
 from ingestry.plans import timesheets as TS
+from ingestry.plans.common import pulls, store
 
 
 def plan_text(df) -> str:
@@ -55,3 +58,15 @@ def test_pulled_rows_are_stamped_where_they_are(spark, small_dir):
     """Few specs name all rows: shuffled by spec, most rows would meet in one task."""
     plan = plan_text(J.batch_stamp(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_replay_shuffles_whole_rows_once(spark, small_dir, capsys):
+    """However large the tables of merges are; without broadcasts they count as large."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2500")  # the specs are still broadcast
+    try:
+        L.replay_pulls(store(spark, small_dir), pulls(spark, small_dir), L.spec_table(spark, small_dir)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in exchanges if "job_status" in columns]) == 1
