@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ingestry.operators import replay as R
 from ingestry.plans.estimates import MergeRules
+from ingestry.session import work_dir
 from ingestry.sinks.versioned import VersionedTable
 
 _ENDED = "__ended"
@@ -68,6 +69,10 @@ class PullLedger:
     def apply(self, batch: DataFrame, arrived: list[int], meta: dict) -> None:
         """Takes in pulls in the order `arrived`: their rows with ``spec_name`` and
         sequence number.  Pulls without rows change nothing."""
+        # Written once: a micro-batch is read and joined anew by each step that uses it.
+        path = f"{work_dir(self.spark, 'arrived')}/rows"
+        batch.write.parquet(path)
+        batch = self.spark.read.parquet(path)
         heads = {r["p"]: r for r in batch.groupBy(f"{R.SEQ}.p").agg(
             F.min(f"{R.SEQ}.t").alias("t"), F.first("spec_name").alias("spec")).collect()}
         arrived = [pull for pull in arrived if pull in heads]

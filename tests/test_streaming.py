@@ -13,13 +13,14 @@ import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from ingestry.operators.replay import SEQ, seq_struct
 from ingestry.plans.common import pulls, store
-from ingestry.plans.estimates import load_estimates
+from ingestry.plans.estimates import MergeRules, load_estimates
 from ingestry.plans.loads import batch_rows, jobs_report_load, spec_table
 from ingestry.plans.reports import report_payload_cells
 from ingestry.sinks.versioned import _FS
 from ingestry.streaming.cells import report_cells_stream, run_cells_stream
-from ingestry.streaming.ledger import apply_pulls
+from ingestry.streaming.ledger import PullLedger, apply_pulls
 from ingestry.streaming.pulls import job_ledger, jobs_stream_load, run_estimate_stream, run_pull_stream
 
 
@@ -169,3 +170,27 @@ def test_pulls_that_arrive_together_are_applied_one_after_another(spark, odd_dir
         some = load_estimates(spark, arrived.where(F.col("pull_id").isin(ids[:n])), rows, specs, str(tmp_path / f"in-order-{n}"))[0].read()
         assert equal(ledger.after(n), some)
     assert equal(ledger.current(), some)
+
+
+def test_rows_of_arrived_pulls_are_computed_once(spark, tmp_path):
+    """However many steps a merge takes, each reads the rows as written."""
+    specs = spark.createDataFrame([("by_id", "id", None, [], False), ("all", "id", None, [], True)],
+                                  "spec_name string, id_col string, dates_between_col string, value_cols array<string>, reset boolean")
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(x):
+        computed.add(1)
+        return x
+
+    made = spark.createDataFrame([(1, "a", 1, "all"), (2, "a", 1, "all"), (2, "a", 2, "by_id"), (3, None, 3, "by_id")],
+                                 "id bigint, tenant_id string, pull bigint, spec_name string")
+    batch = made.select(counted("id").alias("id"), "tenant_id", "spec_name",
+                        seq_struct(F.lit("2024-01-01").cast("timestamp_ntz"), F.col("pull"), F.lit(0)).alias(SEQ))
+    columns = ["id", "tenant_id"]
+    ledger = PullLedger(spark, str(tmp_path / "table"), MergeRules.of(specs, columns), columns)
+    ledger.start_from(spark.createDataFrame([(9, "b")], "id bigint, tenant_id string"))
+    ledger.apply(batch, [1, 2, 3], {})
+    assert computed.value == 4
+    assert sorted(r["id"] for r in ledger.current().collect()) == [1, 2, 3]
+    assert sorted(r["id"] for r in ledger.after(1).collect()) == [1, 2]
